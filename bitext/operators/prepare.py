@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 from bitext.functions import rules as R
 from bitext.functions.text import clean_pair, fingerprint
-from bitext.functions.tokenize import tokenize_text
-from bitext.operators.common import MAX_BROADCAST_ROWS, maybe_broadcast
+from bitext.functions.tokenize import tokenize_columns
+from bitext.operators.common import MAX_BROADCAST_ROWS, count_small, maybe_broadcast
 
 RuleList = Sequence[tuple[str, Column]]
 
@@ -48,16 +48,17 @@ def heldout_digests(heldout_clean: DataFrame) -> DataFrame:
             .distinct())
 
 
-def decontaminate(df: DataFrame, digests: DataFrame, digest_rows: int | None = None,
+def decontaminate(df: DataFrame, digests: DataFrame,
                   max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Drop rows whose cleaned src or eng equals any held-out sentence.
 
-    Exact whole-sentence matching on digests, as two anti-joins (one per
-    side); an OR condition would plan as a nested loop. `digest_rows` is a
-    known bound on the exclusion set's rows: within `max_broadcast_rows` the
-    set is broadcast, otherwise both joins shuffle by digest.
+    Exact whole-sentence matching on 16-byte digests, as two anti-joins (one
+    per side); an OR condition would plan as a nested loop. The exclusion set
+    is computed once and counted: within `max_broadcast_rows` it is broadcast
+    to both joins, beyond that both joins shuffle by digest.
     """
-    small = maybe_broadcast(digests.select("digest"), digest_rows, max_broadcast_rows)
+    small, n = count_small(digests.select("digest"))
+    small = maybe_broadcast(small, n, max_broadcast_rows)
     out = (df.withColumn("_ds", fingerprint(F.col("src")))
            .join(small.withColumnRenamed("digest", "_ds"), "_ds", "left_anti")
            .withColumn("_de", fingerprint(F.col("eng")))
@@ -94,9 +95,9 @@ def apply_rules(df: DataFrame, rules: RuleList) -> DataFrame:
 
 
 def tokenize_pairs(df: DataFrame, src: str = "src", eng: str = "eng") -> DataFrame:
-    """Add src_tok and eng_tok: Moses-style English tokenization of both sides."""
-    return df.withColumn("src_tok", tokenize_text(F.col(src))).withColumn(
-        "eng_tok", tokenize_text(F.col(eng)))
+    """Add src_tok and eng_tok: Moses-style English tokenization of both
+    sides, each row processed once (see `tokenize_columns`)."""
+    return tokenize_columns(df, {src: "src_tok", eng: "eng_tok"})
 
 
 def token_rules(did: Column, src_tok: Column, eng_tok: Column, max_src: int = R.MAX_SRC_TOKENS,
@@ -136,38 +137,33 @@ def legacy_token_rules(did: Column, src_tok: Column, eng_tok: Column) -> RuleLis
 
 
 def prepare_untokenized(train: DataFrame, heldout: DataFrame | None = None,
-                        heldout_rows: int | None = None,
                         clean_rules: Callable[[Column, Column], RuleList] = R.clean_text_rules,
                         ) -> DataFrame:
     """Clean -> cleaned-text rules -> held-out removal -> deduplication.
 
-    `heldout` is the raw held-out table (did, src, eng) or None. `heldout_rows`
-    bounds its row count; the exclusion set has at most twice as many rows.
+    `heldout` is the raw held-out table (src, eng) or None.
     """
     cleaned = clean_pairs(train.select("pair_id", "did", "src", "eng"))
     good = apply_rules(cleaned, clean_rules(F.col("src"), F.col("eng")))
     if heldout is not None:
         digests = heldout_digests(clean_pairs(heldout.select("src", "eng")))
-        bound = None if heldout_rows is None else 2 * heldout_rows
-        good = decontaminate(good, digests, bound)
+        good = decontaminate(good, digests)
     return dedupe_pairs(good)
 
 
-def prepare_train(train: DataFrame, heldout: DataFrame | None = None,
-                  heldout_rows: int | None = None) -> DataFrame:
+def prepare_train(train: DataFrame, heldout: DataFrame | None = None) -> DataFrame:
     """The full training preparation; returns pair_id, did, cleaned src and
     eng, and their tokenized forms src_tok and eng_tok."""
-    deduped = prepare_untokenized(train, heldout, heldout_rows)
+    deduped = prepare_untokenized(train, heldout)
     tok = tokenize_pairs(deduped)
     rules = token_rules(F.col("did"), F.col("src_tok"), F.col("eng_tok"))
     return apply_rules(tok, rules).select("pair_id", "did", "src", "eng", "src_tok", "eng_tok")
 
 
-def prepare_train_legacy(train: DataFrame, heldout: DataFrame | None = None,
-                         heldout_rows: int | None = None) -> DataFrame:
+def prepare_train_legacy(train: DataFrame, heldout: DataFrame | None = None) -> DataFrame:
     """The older three-pass preparation: bare-link rule before deduplication,
     512 tokens on both sides and a final link-residue pass."""
-    deduped = prepare_untokenized(train, heldout, heldout_rows, clean_rules=legacy_clean_rules)
+    deduped = prepare_untokenized(train, heldout, clean_rules=legacy_clean_rules)
     tok = tokenize_pairs(deduped)
     rules = legacy_token_rules(F.col("did"), F.col("src_tok"), F.col("eng_tok"))
     return apply_rules(tok, rules).select("pair_id", "did", "src", "eng", "src_tok", "eng_tok")

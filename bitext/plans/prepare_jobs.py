@@ -13,35 +13,33 @@ from pyspark.sql import functions as F
 from bitext.functions.text import fingerprint_hex
 from bitext.operators import prepare as P
 from bitext.operators.stats import stats_report
-from bitext.plans.tables import HELDOUT, TRAIN, row_bound, table
+from bitext.plans.tables import HELDOUT, TRAIN, table
 from bitext.sources.files import HELDOUT_COLUMNS, is_complete, write_pairs
 
 
 def _inputs(spark: SparkSession, data_dir: str):
-    train = table(spark, data_dir, TRAIN)
-    heldout = table(spark, data_dir, HELDOUT)
-    return train, heldout, row_bound(heldout)
+    return table(spark, data_dir, TRAIN), table(spark, data_dir, HELDOUT)
 
 
 def prepare_train_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flagship: clean, filter, remove held-out sentences, deduplicate,
     tokenize and validate the training pairs."""
-    train, heldout, n = _inputs(spark, data_dir)
-    return P.prepare_train(train, heldout, n)
+    train, heldout = _inputs(spark, data_dir)
+    return P.prepare_train(train, heldout)
 
 
 def prepare_train_untokenized(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean, filter, remove held-out sentences and deduplicate, without
     tokenizing."""
-    train, heldout, n = _inputs(spark, data_dir)
-    return P.prepare_untokenized(train, heldout, n)
+    train, heldout = _inputs(spark, data_dir)
+    return P.prepare_untokenized(train, heldout)
 
 
 def prepare_train_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The older three-pass preparation (bare-link rule, 512 tokens on both
     sides, final link-residue pass)."""
-    train, heldout, n = _inputs(spark, data_dir)
-    return P.prepare_train_legacy(train, heldout, n)
+    train, heldout = _inputs(spark, data_dir)
+    return P.prepare_train_legacy(train, heldout)
 
 
 def prepare_heldout_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,10 +75,10 @@ def heldout_sentence_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 def decontaminate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned training rows with no side equal to a cleaned held-out
     sentence; no other rule applies and repeats stay."""
-    train, heldout, n = _inputs(spark, data_dir)
+    train, heldout = _inputs(spark, data_dir)
     cleaned = P.clean_pairs(train.select("pair_id", "did", "src", "eng"))
     digests = P.heldout_digests(P.clean_pairs(heldout.select("src", "eng")))
-    return P.decontaminate(cleaned, digests, 2 * n)
+    return P.decontaminate(cleaned, digests)
 
 
 def run_prepare(spark: SparkSession, train: DataFrame, heldout: DataFrame, out_dir: str) -> dict:
@@ -97,7 +95,7 @@ def run_prepare(spark: SparkSession, train: DataFrame, heldout: DataFrame, out_d
     if is_complete(spark, train_out):
         done["train"] = "skipped"
     else:
-        prepared = P.prepare_train(train, heldout, row_bound(heldout))
+        prepared = P.prepare_train(train, heldout)
         write_pairs(prepared, train_out, ("did", "src_tok", "eng_tok"))
         done["train"] = "written"
     if is_complete(spark, heldout_out):

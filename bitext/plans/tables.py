@@ -1,7 +1,7 @@
 """Loading the corpus tables from a folder of Parquet files.
 
-A folder holds one ``<name>.parquet`` per table. Readers select only the
-columns a job needs, so the Parquet scan prunes the rest.
+A folder holds one ``<name>.parquet`` per table. Jobs select only the columns
+they need, so the Parquet scan prunes the rest.
 """
 
 from __future__ import annotations
@@ -16,11 +16,25 @@ LISTING = "dataset_listing"
 RECIPES = "recipes"
 VOCAB = "subword_vocab"
 
+# Tables whose rows feed per-row work (cleaning, tokenizing, scoring) and so
+# should occupy every core even when stored as a single Parquet row group.
+SPREAD = {TRAIN, HELDOUT, ALIGNED, TRANSLATIONS}
 
-def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that has fewer splits than the session has cores.
+
+    A large input already has many more splits than cores and is returned
+    unchanged, so this never adds a shuffle at scale; a thin input (one file,
+    one row group) is redistributed once so that per-row work runs in
+    parallel. Column pruning and filters still reach the scan below it.
+    """
+    want = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < want:
+        return df.repartition(want)
+    return df
 
-def row_bound(df: DataFrame) -> int:
-    """Row count of a scanned table; Parquet answers it from file footers."""
-    return df.count()
+
+def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    return spread(df) if name in SPREAD else df
