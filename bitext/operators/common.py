@@ -55,3 +55,24 @@ def maybe_broadcast(small: DataFrame, n_rows: int | None,
     if n_rows is not None and n_rows <= max_rows:
         return F.broadcast(small)
     return small
+
+
+def number_rows(df: DataFrame, order_by, out_col: str) -> DataFrame:
+    """Number rows 0..n-1 in `order_by` order, without a one-partition window.
+
+    The rows are range-partitioned and sorted, then materialized with their
+    partition id and in-partition position. A running sum of per-partition
+    counts (one row per partition) gives each partition's first number. The
+    numbering depends only on the order, not on how the input was split;
+    `order_by` should be unique for a fully determined result.
+    """
+    cols = [order_by] if isinstance(order_by, str) else list(order_by)
+    ordered = materialize(df.orderBy(*cols).select(
+        "*", F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_mid")))
+    from pyspark.sql import Window
+    parts = ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_min"))
+    w = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.select("_pid", "_min", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_off"))
+    parts, n = count_small(parts)
+    out = ordered.join(maybe_broadcast(parts, n), "_pid")
+    return out.select(*df.columns, (F.col("_off") + F.col("_mid") - F.col("_min")).alias(out_col))
