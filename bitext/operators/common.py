@@ -76,3 +76,12 @@ def number_rows(df: DataFrame, order_by, out_col: str) -> DataFrame:
     parts, n = count_small(parts)
     out = ordered.join(maybe_broadcast(parts, n), "_pid")
     return out.select(*df.columns, (F.col("_off") + F.col("_mid") - F.col("_min")).alias(out_col))
+
+
+def scratch_path(spark, name: str) -> str:
+    """A new folder for a job's written outputs under the session's shared
+    checkpoint folder (or, without one, its warehouse folder)."""
+    import uuid
+
+    base = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")
+    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"

@@ -39,9 +39,14 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, path.rstrip("/") + "/" + SUCCESS_MARKER)
 
 
+def tsv_line(cols: Sequence[str]):
+    """The columns joined by tabs, nulls as '', tab, CR and LF as spaces."""
+    return F.concat_ws("\t", *[flatten_for_tsv(F.col(c)) for c in cols])
+
+
 def tsv_lines(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """One `value` line per row: the columns joined by tabs, nulls as ''."""
-    return df.select(F.concat_ws("\t", *[flatten_for_tsv(F.col(c)) for c in cols]).alias("value"))
+    return df.select(tsv_line(cols).alias("value"))
 
 
 def write_pairs(df: DataFrame, path: str, cols: Sequence[str] = PAIR_COLUMNS) -> None:
