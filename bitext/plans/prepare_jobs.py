@@ -104,3 +104,23 @@ def run_prepare(spark: SparkSession, train: DataFrame, heldout: DataFrame, out_d
         write_pairs(P.prepare_heldout(heldout), heldout_out, HELDOUT_COLUMNS)
         done["heldout"] = "written"
     return done
+
+
+def run_prepare_untokenized(train: DataFrame, heldout: DataFrame, out_dir: str) -> DataFrame:
+    """The untokenized preparation as two stored stages, resumable.
+
+    ``<out_dir>/filtered`` holds cleaned rows that pass the rules and the
+    held-out removal; ``<out_dir>/deduped`` one row per cleaned pair. A
+    stage with its completion marker is reused; a stage without one (a
+    stopped write) is replaced from scratch, so a rerun after a stop gives
+    the same table as an uninterrupted run.
+    """
+    from bitext.functions import rules as R
+    from bitext.sources.files import write_stage
+
+    out_dir = out_dir.rstrip("/")
+    cleaned = P.clean_pairs(train.select("pair_id", "did", "src", "eng"))
+    good = P.apply_rules(cleaned, R.clean_text_rules(F.col("src"), F.col("eng")))
+    good = P.decontaminate(good, P.heldout_digests(P.clean_pairs(heldout.select("src", "eng"))))
+    filtered = write_stage(good, f"{out_dir}/filtered")
+    return write_stage(P.dedupe_pairs(filtered), f"{out_dir}/deduped")
