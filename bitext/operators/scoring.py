@@ -78,8 +78,14 @@ def scoring_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
             .withColumn("ref", F.coalesce(F.col("ref"), F.lit(""))))
 
 
+def _computed_once(df: DataFrame, **cols: Column) -> DataFrame:
+    """Add columns through a one-row generator, so that expressions reading
+    them many times see one computed value instead of inlined copies."""
+    return df.select("*", F.inline(F.array(F.struct(*[c.alias(n) for n, c in cols.items()]))))
+
+
 def _with_tokens(df: DataFrame) -> DataFrame:
-    return df.withColumn("_ht", split_tokens(F.col("hyp"))).withColumn("_rt", split_tokens(F.col("ref")))
+    return _computed_once(df, _ht=split_tokens(F.col("hyp")), _rt=split_tokens(F.col("ref")))
 
 
 def sentence_bleu_stats(df: DataFrame) -> DataFrame:
@@ -97,8 +103,8 @@ def sentence_bleu_stats(df: DataFrame) -> DataFrame:
 def sentence_chrf_stats(df: DataFrame) -> DataFrame:
     """Per-row chrF statistics per order n: cm{n} matches, ch{n} hyp and cr{n}
     ref character n-grams, with white space removed."""
-    t = df.withColumn("_hc", F.regexp_replace(F.col("hyp"), WS, "")).withColumn(
-        "_rc", F.regexp_replace(F.col("ref"), WS, ""))
+    t = _computed_once(df, _hc=F.regexp_replace(F.col("hyp"), WS, ""),
+                       _rc=F.regexp_replace(F.col("ref"), WS, ""))
     cols = []
     for n in range(1, CHRF_ORDER + 1):
         cols.append(F.expr(clipped_matches(char_ngrams("_hc", n), char_ngrams("_rc", n))).alias(f"cm{n}"))
