@@ -10,6 +10,24 @@ from bitext.plans.tables import HELDOUT, LISTING, RECIPES, TRAIN, table
 
 MAIN_RECIPE = "multi-to-eng-main"
 
+# The latest-version rule in SQL: a listing row survives when the next row
+# in seq order is another dataset or there is none.
+LATEST_VERSIONS_SQL = """
+SELECT seq, did, group_name, name, version, lang1, lang2
+FROM (
+  SELECT *,
+         LEAD(seq) OVER w AS next_seq,
+         LEAD(group_name) OVER w AS next_group,
+         LEAD(name) OVER w AS next_name,
+         LEAD(lang1) OVER w AS next_lang1,
+         LEAD(lang2) OVER w AS next_lang2
+  FROM dataset_listing
+  WINDOW w AS (ORDER BY seq)
+)
+WHERE next_seq IS NULL
+   OR NOT (next_group = group_name AND next_name = name AND next_lang1 = lang1 AND next_lang2 = lang2)
+"""
+
 
 def select_recipe_datasets(spark: SparkSession, data_dir: str, recipe_id: str = MAIN_RECIPE) -> DataFrame:
     """Training and held-out rows of the datasets the recipe lists, labelled

@@ -7,5 +7,12 @@ names. The SQL text lives beside each job's code as a module constant.
 from __future__ import annotations
 
 
+from bitext.plans.catalog_jobs import LATEST_VERSIONS_SQL
+from bitext.plans.vocab_jobs import TRIM_VOCAB_SQL
+
+
 def oracle_queries() -> dict[str, str]:
-    return {}
+    return {
+        "latest_dataset_versions": LATEST_VERSIONS_SQL,
+        "trim_vocab": TRIM_VOCAB_SQL,
+    }
