@@ -8,6 +8,7 @@ from __future__ import annotations
 
 
 from bitext.plans.catalog_jobs import LATEST_VERSIONS_SQL
+from bitext.plans.report_jobs import LANGUAGE_STATS_SQL, PARSE_IDS_SQL, SAMPLING_RATES_SQL, TERM_FREQUENCIES_SQL
 from bitext.plans.vocab_jobs import TRIM_VOCAB_SQL
 
 
@@ -15,4 +16,8 @@ def oracle_queries() -> dict[str, str]:
     return {
         "latest_dataset_versions": LATEST_VERSIONS_SQL,
         "trim_vocab": TRIM_VOCAB_SQL,
+        "language_stats_report": LANGUAGE_STATS_SQL,
+        "sampling_rates": SAMPLING_RATES_SQL,
+        "parse_dataset_ids": PARSE_IDS_SQL,
+        "term_frequencies": TERM_FREQUENCIES_SQL,
     }

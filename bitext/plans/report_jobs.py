@@ -13,12 +13,86 @@ from bitext.functions import rules as R
 from bitext.functions.ids import ID_FIELDS, is_valid_did, orient_langs, parse_did, source_lang
 from bitext.functions.text import fingerprint, split_tokens
 from bitext.operators import prepare as P
-from bitext.operators.common import count_small, materialize, maybe_broadcast
+from bitext.operators.common import count_small, materialize, maybe_broadcast, number_rows
 from bitext.operators.sampling import downsample, language_counts, sampling_rates
 from bitext.operators.stats import stats_report
 from bitext.plans.tables import HELDOUT, TRAIN, table
 
 
+# SQL statements of some reports, for DuckDB over the tables as views.
+# WS_CLASS is white space as the jobs define it: Unicode White_Space plus
+# U+001C-U+001F (29 code points); a token is a maximal run of anything else.
+WS_CLASS = (r"[\x{09}-\x{0d}\x{1c}-\x{20}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}"
+            r"\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]")
+TOKEN_SQL = "[^" + WS_CLASS[1:] + "+"
+
+
+def _lang_sql(did: str = "did") -> str:
+    """SQL for the source language of a dataset id ('ERROR' when malformed)."""
+    return (f"CASE WHEN {did} IS NULL OR len(string_split({did}, '-')) <> 5 THEN 'ERROR' "
+            f"ELSE split_part(CASE WHEN starts_with(split_part({did}, '-', 4), 'eng') "
+            f"THEN split_part({did}, '-', 5) ELSE split_part({did}, '-', 4) END, '_', 1) END")
+
+
+def _tokens_sql(col: str) -> str:
+    return f"coalesce(len(regexp_extract_all({col}, '{TOKEN_SQL}')), 0)"
+
+
+LANGUAGE_STATS_SQL = f"""
+WITH per_lang AS (
+  SELECT {_lang_sql()} AS lang, count(*) AS sentences,
+         coalesce(sum({_tokens_sql('src')}), 0) AS src_toks,
+         coalesce(sum({_tokens_sql('eng')}), 0) AS eng_toks
+  FROM train_pairs GROUP BY 1
+)
+SELECT 'TOTAL' AS lang, coalesce(sum(sentences), 0)::BIGINT AS sentences,
+       coalesce(sum(src_toks), 0)::BIGINT AS src_toks, coalesce(sum(eng_toks), 0)::BIGINT AS eng_toks,
+       0 AS rank
+FROM per_lang
+UNION ALL
+SELECT lang, sentences::BIGINT, src_toks::BIGINT, eng_toks::BIGINT,
+       (row_number() OVER (ORDER BY sentences DESC, lang))::INT AS rank
+FROM per_lang
+"""
+
+SAMPLING_RATES_SQL = f"""
+SELECT lang, sentences,
+       CASE WHEN sentences <= 1000000 THEN 1.0 ELSE 1000000.0 / sentences END AS rate,
+       sentences * CASE WHEN sentences <= 1000000 THEN 1.0 ELSE 1000000.0 / sentences END AS expected
+FROM (SELECT {_lang_sql()} AS lang, count(*)::BIGINT AS sentences FROM train_pairs GROUP BY 1)
+"""
+
+PARSE_IDS_SQL = """
+WITH ids AS (
+  SELECT did FROM train_pairs WHERE did IS NOT NULL
+  UNION SELECT did FROM heldout_pairs WHERE did IS NOT NULL
+), f AS (
+  SELECT did, len(string_split(did, '-'))::INT AS parts,
+         split_part(did, '-', 1) AS g, split_part(did, '-', 2) AS n, split_part(did, '-', 3) AS v,
+         split_part(did, '-', 4) AS l1, split_part(did, '-', 5) AS l2
+  FROM ids
+)
+SELECT did, parts, parts = 5 AS valid,
+       CASE WHEN parts = 5 THEN g END AS group_name, CASE WHEN parts = 5 THEN n END AS name,
+       CASE WHEN parts = 5 THEN v END AS version, CASE WHEN parts = 5 THEN l1 END AS lang1,
+       CASE WHEN parts = 5 THEN l2 END AS lang2,
+       CASE WHEN parts = 5 THEN (CASE WHEN starts_with(l1, 'eng') THEN l2 ELSE l1 END) END AS src_tag,
+       CASE WHEN parts = 5 THEN (CASE WHEN starts_with(l1, 'eng') THEN l1 ELSE l2 END) END AS eng_tag,
+       CASE WHEN parts = 5 THEN split_part(CASE WHEN starts_with(l1, 'eng') THEN l2 ELSE l1 END, '_', 1)
+            ELSE 'ERROR' END AS src_lang
+FROM f
+"""
+
+TERM_FREQUENCIES_SQL = f"""
+SELECT term, freq, (row_number() OVER (ORDER BY freq DESC, term))::INT AS rank
+FROM (
+  SELECT term, count(*)::BIGINT AS freq
+  FROM (SELECT unnest(regexp_extract_all(eng, '{TOKEN_SQL}')) AS term FROM train_pairs)
+  GROUP BY term
+)
+"""
+
+
 def language_stats_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sentences and whitespace tokens per source language of the raw
     training rows, TOTAL first (rank 0)."""
@@ -169,11 +243,12 @@ def cross_dataset_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def term_frequencies(spark: SparkSession, data_dir: str, side: str = "eng") -> DataFrame:
     """Case-sensitive whitespace-token counts of one side, as given, ranked by
-    frequency (ties by term). The rank window runs over the per-term table."""
+    frequency (ties by term). The distinct terms grow with the corpus, so the
+    rank comes from a range-partitioned numbering, not a one-task window."""
     toks = table(spark, data_dir, TRAIN).select(F.explode(split_tokens(F.col(side))).alias("term"))
     g = toks.groupBy("term").agg(F.count(F.lit(1)).alias("freq"))
-    w = Window.orderBy(F.desc("freq"), F.asc("term"))
-    return g.withColumn("rank", F.row_number().over(w).cast("int"))
+    ranked = number_rows(g, [F.desc("freq"), F.asc("term")], "_i")
+    return ranked.select("term", "freq", (F.col("_i") + 1).cast("int").alias("rank"))
 
 
 def approx_distinct_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
