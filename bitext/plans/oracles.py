@@ -7,7 +7,10 @@ names. The SQL text lives beside each job's code as a module constant.
 from __future__ import annotations
 
 
+from bitext.plans.augment_jobs import COPY_PAIRS_SQL, REVERSE_SOURCE_SQL, REVERSE_TARGET_SQL
 from bitext.plans.catalog_jobs import LATEST_VERSIONS_SQL
+from bitext.plans.ingest_jobs import ALIGNMENT_ERRORS_SQL, INGEST_SQL
+from bitext.plans.text_jobs import EXPORT_PAIRS_SQL
 from bitext.plans.report_jobs import LANGUAGE_STATS_SQL, PARSE_IDS_SQL, SAMPLING_RATES_SQL, TERM_FREQUENCIES_SQL
 from bitext.plans.vocab_jobs import TRIM_VOCAB_SQL
 
@@ -20,4 +23,10 @@ def oracle_queries() -> dict[str, str]:
         "sampling_rates": SAMPLING_RATES_SQL,
         "parse_dataset_ids": PARSE_IDS_SQL,
         "term_frequencies": TERM_FREQUENCIES_SQL,
+        "copy_pairs": COPY_PAIRS_SQL,
+        "reverse_source_pairs": REVERSE_SOURCE_SQL,
+        "reverse_target_pairs": REVERSE_TARGET_SQL,
+        "export_pairs_tsv": EXPORT_PAIRS_SQL,
+        "ingest_aligned_files": INGEST_SQL,
+        "alignment_errors": ALIGNMENT_ERRORS_SQL,
     }

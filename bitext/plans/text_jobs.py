@@ -16,6 +16,11 @@ from bitext.sources.files import PAIR_COLUMNS, read_aligned, tsv_line, write_ali
 
 ALIGNED_COLUMNS = ("did", "src", "eng")
 
+# The written lines in SQL: nulls as '', tab, CR and LF as spaces, tab-joined.
+_FLAT = "translate(coalesce({c}, ''), chr(9) || chr(13) || chr(10), '   ')"
+EXPORT_PAIRS_SQL = ("SELECT pair_id, concat_ws(chr(9), " + ", ".join(_FLAT.format(c=c) for c in PAIR_COLUMNS)
+                    + ") AS line FROM train_pairs")
+
 
 def tokenize_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned training pairs with both sides tokenized (src_tok, eng_tok)."""
