@@ -45,3 +45,17 @@ def test_dedupe_keeps_smallest_did_then_id(spark):
     got = sorted((r["pair_id"], r["did"]) for r in P.dedupe_pairs(df).collect())
     # A null did sorts before any text, so row 4 survives its group.
     assert got == [(4, None), (9, "d1")]
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_rejection_profile_and_decontamination(spark, small_dir, odd_dir, which):
+    from bitext.plans import prepare_jobs, report_jobs
+
+    d = small_dir if which == "small" else odd_dir
+    train, heldout = table(spark, d, "train_pairs"), table(spark, d, "heldout_pairs")
+    t_rows = _rows(train, ["pair_id", "did", "src", "eng"])
+    h_rows = _rows(heldout, ["pair_id", "did", "src", "eng"])
+    got = {(r["lang"], r["reason"]): r["rows"] for r in report_jobs.filter_rejection_profile(spark, d).collect()}
+    assert got == brute.rejection_profile(t_rows, h_rows)
+    dec = {r["pair_id"]: (r["did"], r["src"], r["eng"]) for r in prepare_jobs.decontaminate_pairs(spark, d).collect()}
+    assert dec == brute.decontaminate(t_rows, h_rows)
