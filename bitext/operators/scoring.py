@@ -73,9 +73,20 @@ def type_counts(hyp_tokens: str, ref_tokens: str) -> str:
 
 def scoring_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Distinct rows (a row repeated in full counts once), null hyp as ''."""
-    return (df.select(*keys, "pair_id", "hyp", "ref").distinct()
-            .withColumn("hyp", F.coalesce(F.col("hyp"), F.lit("")))
-            .withColumn("ref", F.coalesce(F.col("ref"), F.lit(""))))
+    return input_rows(df, keys).distinct()
+
+
+def input_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The scored columns, null hyp or ref as ''."""
+    return df.select(*keys, "pair_id", F.coalesce(F.col("hyp"), F.lit("")).alias("hyp"),
+                     F.coalesce(F.col("ref"), F.lit("")).alias("ref"))
+
+
+def distinct_stats(df: DataFrame, keys: Sequence[str], stats) -> DataFrame:
+    """Per-row statistics of the distinct rows. The statistics are computed
+    before the distinct's shuffle, where the input's partitions are, and ride
+    along: they are functions of the row, so copies still count once."""
+    return stats(input_rows(df, keys)).distinct()
 
 
 def _computed_once(df: DataFrame, **cols: Column) -> DataFrame:
@@ -132,7 +143,7 @@ def bleu_from_sums(m: list[Column], h: list[Column], c: Column, r: Column) -> tu
 
 def corpus_bleu(df: DataFrame, by: Sequence[str]) -> DataFrame:
     """Corpus BLEU per group: bleu, bleu_1..4 (100 p_n), bp, hyp_len, ref_len."""
-    stats = sentence_bleu_stats(scoring_rows(df, by))
+    stats = distinct_stats(df, by, sentence_bleu_stats)
     sums = [F.sum(f"m{n}").alias(f"m{n}") for n in range(1, BLEU_ORDER + 1)]
     sums += [F.sum(f"h{n}").alias(f"h{n}") for n in range(1, BLEU_ORDER + 1)]
     g = stats.groupBy(*by).agg(*sums, F.sum("hyp_len").alias("hyp_len"), F.sum("ref_len").alias("ref_len"))
@@ -144,7 +155,7 @@ def corpus_bleu(df: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def corpus_chrf(df: DataFrame, by: Sequence[str], beta: float = CHRF_BETA) -> DataFrame:
     """Corpus chrF per group: chrf2, chr_p and chr_r (0-100)."""
-    stats = sentence_chrf_stats(scoring_rows(df, by))
+    stats = distinct_stats(df, by, sentence_chrf_stats)
     sums = []
     for n in range(1, CHRF_ORDER + 1):
         sums += [F.sum(f"cm{n}").alias(f"cm{n}"), F.sum(f"ch{n}").alias(f"ch{n}"), F.sum(f"cr{n}").alias(f"cr{n}")]
@@ -170,8 +181,12 @@ def per_type_f1(df: DataFrame, by: Sequence[str] = ("system",)) -> DataFrame:
     """Per group and word type: hyp_count, ref_count, matched (clipped per
     row), precision, recall (null on a zero divisor) and f1."""
     by = list(by)
-    rows = _with_tokens(scoring_rows(df, by))
-    per_row = rows.select(*by, F.explode(F.expr(type_counts("_ht", "_rt"))).alias("t"))
+    def counts(rows: DataFrame) -> DataFrame:
+        t = _with_tokens(rows)
+        return t.select(*by, "pair_id", "hyp", "ref", F.expr(type_counts("_ht", "_rt")).alias("_tc"))
+
+    rows = distinct_stats(df, by, counts)
+    per_row = rows.select(*by, F.explode("_tc").alias("t"))
     g = per_row.groupBy(*by, F.col("t.term").alias("term")).agg(
         F.sum("t.hc").alias("hyp_count"), F.sum("t.rc").alias("ref_count"),
         F.sum(F.least("t.hc", "t.rc")).alias("matched"))
