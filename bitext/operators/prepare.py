@@ -15,6 +15,7 @@ held-out set is too large to broadcast.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from bitext.functions import rules as R
 from bitext.functions.text import clean_pair, fingerprint
 from bitext.functions.tokenize import tokenize_columns
-from bitext.operators.common import MAX_BROADCAST_ROWS, count_small, maybe_broadcast
+from bitext.operators.common import MAX_BROADCAST_ROWS, count_small, materialize, maybe_broadcast
 
 RuleList = Sequence[tuple[str, Column]]
 
@@ -74,19 +75,66 @@ def dedupe_key(did: Column, pair_id: Column) -> Column:
                     pair_id.alias("pair_id"), did.alias("did"))
 
 
-def dedupe_pairs(df: DataFrame, with_copies: bool = False) -> DataFrame:
+# The packed survivor key is (did rank + 1, or 0 for a null did) * 2**64 +
+# (pair_id + 2**63): one decimal(38,0) that orders like (did, pair_id). With
+# ranks below MAX_BROADCAST_ROWS (< 2**21) it stays under 2**85.
+_SHIFT = Decimal(2 ** 64)
+_OFFSET = Decimal(2 ** 63)
+_KEY = "decimal(38,0)"
+
+
+def did_ranks(dids: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame | None:
+    """The distinct non-null dids numbered in code-point order, or None when
+    there are more than `max_rows` of them (then they are not broadcast)."""
+    distinct = dids.select("did").where(F.col("did").isNotNull()).distinct()
+    small, n = count_small(distinct)
+    if n > max_rows:
+        return None
+    from pyspark.sql import Window
+    # At most max_rows rows, already counted: one small window is fine.
+    ranked = small.select("did", (F.row_number().over(Window.orderBy("did")) - 1).alias("_rank"))
+    return F.broadcast(materialize(ranked))
+
+
+def _packed_key(rank: Column, pair_id: Column) -> Column:
+    hi = F.coalesce(rank + 1, F.lit(0)).cast(_KEY)
+    return hi * F.lit(_SHIFT).cast(_KEY) + (pair_id.cast(_KEY) + F.lit(_OFFSET).cast(_KEY))
+
+
+def dedupe_pairs(df: DataFrame, with_copies: bool = False, dids: DataFrame | None = None) -> DataFrame:
     """One row per (src, eng), across all datasets and languages.
 
     The survivor is the member with the smallest (did, pair_id), so the result
     is the same on every run and partitioning. Map-side partial aggregation
     keeps a hot pair from piling its rows onto one reducer.
+
+    `dids` is a table whose did column holds every did of `df` (the raw input
+    table will do; only that column is scanned). When its distinct dids are
+    few enough to broadcast, each row's did is replaced by its rank and the
+    survivor is the minimum of one packed decimal, which Spark hash-aggregates;
+    otherwise the survivor is the minimum of a struct, which needs a sort
+    aggregation over the pair texts.
     """
-    aggs = [F.min(dedupe_key(F.col("did"), F.col("pair_id"))).alias("_k")]
-    if with_copies:
-        aggs.append(F.count(F.lit(1)).alias("copies"))
-    g = df.groupBy("src", "eng").agg(*aggs)
-    return g.select(F.col("_k.pair_id").alias("pair_id"), F.col("_k.did").alias("did"), "src", "eng",
-                    *(["copies"] if with_copies else []))
+    ranks = did_ranks(dids) if dids is not None else None
+    counts = [F.count(F.lit(1)).alias("copies")] if with_copies else []
+    extra = ["copies"] if with_copies else []
+    if ranks is None:
+        g = df.groupBy("src", "eng").agg(F.min(dedupe_key(F.col("did"), F.col("pair_id"))).alias("_k"),
+                                         *counts)
+        return g.select(F.col("_k.pair_id").alias("pair_id"), F.col("_k.did").alias("did"), "src", "eng",
+                        *extra)
+    keyed = df.join(ranks, "did", "left").select(
+        "src", "eng", _packed_key(F.col("_rank"), F.col("pair_id")).alias("_k"))
+    g = keyed.groupBy("src", "eng").agg(F.min("_k").alias("_k"), *counts)
+    shift = F.lit(_SHIFT).cast(_KEY)
+    low = g.select("*", (F.col("_k") % shift).alias("_low"))
+    # Subtract the low part first: the quotient is then an exact integer, where
+    # dividing the whole key would round it.
+    decoded = low.select(
+        (F.col("_low") - F.lit(_OFFSET).cast(_KEY)).cast("long").alias("pair_id"),
+        (((F.col("_k") - F.col("_low")) / shift) - 1).cast("long").alias("_rank"), "src", "eng", *extra)
+    out = decoded.join(ranks, "_rank", "left")
+    return out.select("pair_id", "did", "src", "eng", *extra)
 
 
 def apply_rules(df: DataFrame, rules: RuleList) -> DataFrame:
@@ -148,7 +196,7 @@ def prepare_untokenized(train: DataFrame, heldout: DataFrame | None = None,
     if heldout is not None:
         digests = heldout_digests(clean_pairs(heldout.select("src", "eng")))
         good = decontaminate(good, digests)
-    return dedupe_pairs(good)
+    return dedupe_pairs(good, dids=train)
 
 
 def prepare_train(train: DataFrame, heldout: DataFrame | None = None) -> DataFrame:

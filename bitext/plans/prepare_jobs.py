@@ -62,7 +62,8 @@ def dedupe_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per distinct cleaned pair with the smallest (did, pair_id) and
     the number of input rows in its group."""
     cleaned = clean_text_pairs(spark, data_dir)
-    return P.dedupe_pairs(cleaned, with_copies=True).select("src", "eng", "pair_id", "did", "copies")
+    return P.dedupe_pairs(cleaned, with_copies=True, dids=table(spark, data_dir, TRAIN)).select(
+        "src", "eng", "pair_id", "did", "copies")
 
 
 def heldout_sentence_digests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,4 +124,4 @@ def run_prepare_untokenized(train: DataFrame, heldout: DataFrame, out_dir: str)
     good = P.apply_rules(cleaned, R.clean_text_rules(F.col("src"), F.col("eng")))
     good = P.decontaminate(good, P.heldout_digests(P.clean_pairs(heldout.select("src", "eng"))))
     filtered = write_stage(good, f"{out_dir}/filtered")
-    return write_stage(P.dedupe_pairs(filtered), f"{out_dir}/deduped")
+    return write_stage(P.dedupe_pairs(filtered, dids=train), f"{out_dir}/deduped")

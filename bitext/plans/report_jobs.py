@@ -172,7 +172,7 @@ def filter_rejection_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("rows"))
     passing = flagged.where(F.col("reason").isNull())
     pass_counts = passing.groupBy("lang").agg(F.count(F.lit(1)).alias("_all"))
-    kept = P.dedupe_pairs(passing.select("pair_id", "did", "src", "eng")).select(
+    kept = P.dedupe_pairs(passing.select("pair_id", "did", "src", "eng"), dids=flagged).select(
         source_lang(F.col("did")).alias("lang")).groupBy("lang").agg(F.count(F.lit(1)).alias("_kept"))
     both = pass_counts.join(kept, "lang", "left").fillna(0, ["_kept"])
     kept_rows = both.select("lang", F.lit("kept").alias("reason"), F.col("_kept").alias("rows"))

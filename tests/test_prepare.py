@@ -47,6 +47,27 @@ def test_dedupe_keeps_smallest_did_then_id(spark):
     assert got == [(4, None), (9, "d1")]
 
 
+def test_packed_dedupe_equals_struct_dedupe(spark):
+    # Made-up rows: a null did, dids that differ past ASCII (code-point order),
+    # negative ids and the two ends of the bigint range.
+    big, small = 2 ** 63 - 1, -(2 ** 63)
+    rows = [(big, "é", "x", "y"), (small, "z", "x", "y"), (7, "e", "x", "y"),
+            (-1, None, "p", "q"), (small, None, "p", "q"), (0, "ü", "p", "q"),
+            (big, "d\u00ff", "m", "n"), (3, "d\u0100", "m", "n"), (2, None, "k", "")]
+    df = spark.createDataFrame(rows, "pair_id long, did string, src string, eng string")
+    cols = ["src", "eng", "pair_id", "did", "copies"]
+    packed = sorted(_rows(P.dedupe_pairs(df, with_copies=True, dids=df), cols))
+    struct = sorted(_rows(P.dedupe_pairs(df, with_copies=True), cols))
+    assert packed == struct
+    want = {}
+    for pid, did, src, eng in rows:
+        key = (did is not None, did or "", pid)
+        best, n = want.get((src, eng), (None, 0))
+        want[(src, eng)] = (min(best, key) if best else key, n + 1)
+    assert packed == sorted((s, e, k[2], [r[1] for r in rows if r[0] == k[2] and (r[2], r[3]) == (s, e)][0], n)
+                            for (s, e), (k, n) in want.items())
+
+
 @pytest.mark.parametrize("which", ["small", "odd"])
 def test_rejection_profile_and_decontamination(spark, small_dir, odd_dir, which):
     from bitext.plans import prepare_jobs, report_jobs
