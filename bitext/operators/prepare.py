@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from bitext.functions import rules as R
 from bitext.functions.text import clean_pair, fingerprint
 from bitext.functions.tokenize import tokenize_columns
-from bitext.operators.common import MAX_BROADCAST_ROWS, count_small, materialize, maybe_broadcast
+from bitext.operators.common import MAX_BROADCAST_ROWS, count_small, maybe_broadcast
 
 RuleList = Sequence[tuple[str, Column]]
 
@@ -91,9 +91,10 @@ def did_ranks(dids: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame
     if n > max_rows:
         return None
     from pyspark.sql import Window
-    # At most max_rows rows, already counted: one small window is fine.
+    # At most max_rows rows, already counted: one small window is fine. The
+    # dids are unique, so the numbering is the same whenever it is computed.
     ranked = small.select("did", (F.row_number().over(Window.orderBy("did")) - 1).alias("_rank"))
-    return F.broadcast(materialize(ranked))
+    return F.broadcast(ranked)
 
 
 def _packed_key(rank: Column, pair_id: Column) -> Column:
