@@ -11,7 +11,7 @@ and budgets need no further encoding.
 from __future__ import annotations
 
 import json
-import re
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from os.path import commonprefix
@@ -28,13 +28,12 @@ WORD_PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{
 # Endings that are split off whole; cut short, their letter stands alone.
 LONG_ENDINGS = ("'re", "'ve", "'ll")
 LONG_SPACE = regex.compile(r"(\s{2,})")
-BLANK = re.compile("(?= )")
 
 
 class PrefixCounter:
     """Counts tokens with one byte-level vocabulary; `vocabulary` is the content of its JSON file."""
 
-    def __init__(self, vocabulary: bytes | str, max_cached_words: int = 300_000):
+    def __init__(self, vocabulary: bytes | str, max_cached_words: int = 600_000):
         file = json.loads(vocabulary)
         value = {letter: i for i, letter in enumerate(byte_letters())}
 
@@ -43,7 +42,14 @@ class PrefixCounter:
 
         special = {x["content"] for x in file["added_tokens"]}
         self.tokens = {raw(t): i for t, i in file["model"]["vocab"].items() if t not in special}
-        self.longest = max(map(len, self.tokens))
+        # A tree of the tokens read backwards: (node, byte) leads to a node, which may end a token.
+        self.behind: dict[int, int] = {}
+        self.ends: dict[int, int] = {}
+        for token, i in self.tokens.items():
+            node = 0
+            for byte in reversed(token):
+                node = self.behind.setdefault(node << 8 | byte, len(self.behind) + 1)
+            self.ends[node] = i
         merges = [(self.tokens[raw(a)], self.tokens[raw(b)], self.tokens[raw(a) + raw(b)])
                   for a, b in file["model"]["merges"]]
         self.ranks = {a << 32 | b: rank for rank, (a, b, _) in enumerate(merges)}
@@ -52,7 +58,7 @@ class PrefixCounter:
         self.special = regex.compile("|".join(map(regex.escape, sorted(special, key=len, reverse=True)))) \
             if special else None
         self.beside: dict[int, bool] = {}
-        self.chunks: dict[str, np.ndarray] = {}
+        self.chunks: dict[str, bytes] = {}
         self.max_cached_words = max_cached_words
 
     def _edge(self, token: int, side: int) -> list[tuple[int, int]]:
@@ -93,16 +99,21 @@ class PrefixCounter:
         of them, with the one before it.
         """
         found = {}
-        tokens, longest, stands = self.tokens, self.longest, self._stands
+        behind, ends, beside, stands = self.behind.get, self.ends.get, self.beside.get, self._stands
         before, last, count = b"", [-1], [0]
         for word in sorted(words):
             data = word.encode("utf-8", "replace")
             shared = len(commonprefix((before, data)))
             del last[shared + 1:], count[shared + 1:]
             for end in range(shared + 1, len(data) + 1):
-                for start in range(max(0, end - longest), end):
-                    token = tokens.get(data[start:end])
-                    if token is not None and (not start or stands(last[start], token)):
+                node, start, fits = 0, end, []
+                while start and (node := behind(node << 8 | data[start - 1])):
+                    start -= 1
+                    if (token := ends(node)) is not None:
+                        fits.append((start, token))
+                for start, token in reversed(fits):
+                    if not start or (apart := beside(last[start] << 32 | token)) or (
+                            apart is None and stands(last[start], token)):
                         break
                 last.append(token)
                 count.append(count[start] + 1)
@@ -121,11 +132,11 @@ class PrefixCounter:
         parts = {chunk: WORD_PARTS.findall(chunk) for chunk in new}
         words = self._learn_words({word for found in parts.values() for word in found})
         for chunk, found in parts.items():
-            counts, base = [], 0
-            for word in found:
-                counts += [base + n for n in words[word]] if base else words[word]
+            counts = words[found[0]]
+            for word in found[1:]:
                 base = counts[-1]
-            self.chunks[chunk] = np.array(counts, np.int32)
+                counts = counts + [base + n for n in words[word]]
+            self.chunks[chunk] = array("i", counts).tobytes()
 
     def _cut(self, text: str) -> tuple[list[str], list[tuple[int, str]]]:
         """Chunks of a text that are encoded apart from each other, and its
@@ -141,7 +152,8 @@ class PrefixCounter:
                 runs.append((size, piece))
                 chunks.append(piece[:-1] if size + len(piece) < len(text) else piece)
             elif piece:
-                cut = BLANK.split(piece)
+                cut = [f" {x}" for x in piece.split(" ")]
+                cut[0] = cut[0][1:]
                 if runs:
                     cut[0] = runs[-1][1][-1] + cut[0]
                 chunks += cut if cut[0] else cut[1:]
@@ -151,19 +163,20 @@ class PrefixCounter:
     def _plain_prefixes(self, texts: list[str]) -> list[np.ndarray]:
         """As prefixes(), for texts without special tokens."""
         cuts = [self._cut(text) for text in texts]
-        self._learn({chunk for chunks, _ in cuts for chunk in chunks} | {run for _, runs in cuts for _, run in runs})
+        self._learn(set().union(*[chunks for chunks, _ in cuts], [run for _, runs in cuts for _, run in runs]))
         found = []
         for chunks, runs in cuts:
             parts = list(map(self.chunks.__getitem__, chunks))
             if not parts:
                 found.append(np.zeros(0, np.int32))
                 continue
-            sizes = np.fromiter(map(len, parts), np.int64, len(parts))
-            counts = np.concatenate(parts)
-            totals = np.cumsum(counts[np.cumsum(sizes) - 1])
-            counts += np.repeat(np.r_[0, totals[:-1]], sizes).astype(np.int32)
+            sizes = np.fromiter(map(len, parts), np.int64, len(parts)) // 4
+            counts = np.frombuffer(b"".join(parts), np.int32).copy()
+            totals = np.cumsum(counts[np.cumsum(sizes) - 1], dtype=np.int32)
+            counts[sizes[0]:] += np.repeat(totals[:-1], sizes[1:])
             for start, run in runs:
-                counts[start + len(run) - 1] = (counts[start - 1] if start else 0) + self.chunks[run][-1]
+                whole = np.frombuffer(self.chunks[run], np.int32)[-1]
+                counts[start + len(run) - 1] = (counts[start - 1] if start else 0) + whole
             found.append(counts)
         return found
 
