@@ -20,11 +20,12 @@ from pyspark.sql import functions as F
 
 from bitext.llm.labelled import sample_labelled
 
-# Character kinds by first UTF-8 byte; each punctuation mark has its own.
+# Character kinds by UTF-8 byte: letters, digits, blanks, groups of marks; 3 is everything else.
 KINDS = np.full(256, 3, np.int64)
-KINDS[ord("a"):ord("z") + 1], KINDS[ord("A"):ord("Z") + 1], KINDS[ord("0"):ord("9") + 1] = 0, 1, 2
-for _i, _c in enumerate(" \n.,!?|#*$%&<>:;-\"'()[]{}/\\=+_@~"):
-    KINDS[ord(_c)] = 4 + _i
+for _kind, _from, _to in ((0, "a", "z"), (1, "A", "Z"), (2, "0", "9")):
+    KINDS[ord(_from):ord(_to) + 1] = _kind
+for _kind, _marks in enumerate((" ", "\n", ".,;:", "!?", "|", "\"'", "()[]{}", "-_/\\", "#*$%&<>@~+=^`"), 4):
+    KINDS[[ord(c) for c in _marks]] = _kind
 N_KINDS = int(KINDS.max()) + 1
 META_BINS = 64
 COLUMNS = ("text", "source", "lang")
