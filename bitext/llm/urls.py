@@ -82,8 +82,10 @@ class UrlIndex:
         keys, owners = [], []
         for i, (host, path) in enumerate(zip(hosts, paths)):
             labels = host.split(".")
-            path = path.removeprefix("/")
-            for first in range(len(labels) if host else 0):
+            if not host or not path:
+                continue  # every rule's path starts with a slash
+            path = path[1:]
+            for first in range(len(labels)):
                 suffix = ".".join(labels[first:])
                 for size in self.path_sizes:
                     if size <= len(path):
