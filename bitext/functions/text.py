@@ -102,4 +102,4 @@ def strip_ws(c: Column) -> Column:
 def flatten_for_tsv(c: Column) -> Column:
     """Null becomes ''; every tab, CR and LF becomes one space, so a value
     never breaks a tab-separated line."""
-    return F.translate(F.coalesce(c, F.lit("")), "\t\r\n", "   ")
+    return F.translate(F.coalesce(c.cast("string"), F.lit("")), "\t\r\n", "   ")
