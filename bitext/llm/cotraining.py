@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bitext.llm.labelled import sample_labelled
+from bitext.llm.labelled import sample_ids, sample_labelled
 
 # Character kinds by UTF-8 byte: letters, digits, blanks, groups of marks; 3 is everything else.
 KINDS = np.full(256, 3, np.int64)
@@ -109,7 +109,8 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, label_col: str = "qu
     """Train from at most `max_labelled` labelled and `max_pool` other documents, those whose ids have the smallest hashes."""
     wanted = [id_col, *COLUMNS]
     known = sample_labelled(docs.select(*wanted), labels, label_col, max_labelled, id_col)
-    others = (docs.select(id_col).dropna().join(labels.select(id_col), id_col, "left_anti").withColumn("quality", F.lit(0)))
+    others = (sample_ids(docs.select(id_col), id_col, 2 * max_pool).join(labels.select(id_col), id_col, "left_anti")
+              .withColumn("quality", F.lit(0)))
     pool = sample_labelled(docs.select(*wanted), others, "quality", max_pool, id_col)
     width = N_KINDS ** 2 + 4
 

@@ -19,6 +19,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bitext.llm.labelled import sample_ids
+
 ASSIGN, ACCESS, HEX, RANDOM = "assign", "access", "hex", "random"
 KINDS = (ASSIGN, ACCESS, HEX, RANDOM)
 # Letters in either case are written out: ignoring case would add letters of other alphabets to the names.
@@ -92,8 +94,7 @@ def ordinary_samples(docs: DataFrame, text_col: str = "text", id_col: str = "doc
     """Words and identifiers, eight characters or longer, outside known
     secrets: the samples with the label "ordinary". They come from the
     `max_docs` documents whose ids have the smallest hashes."""
-    chosen = (docs.select(F.col(id_col).alias("_id"), F.col(text_col).cast("string").alias("_text"))
-              .where("_text is not null").orderBy(F.xxhash64("_id"), "_id").limit(max_docs))
+    chosen = sample_ids(docs.select(F.col(id_col).alias("_id"), F.col(text_col).cast("string").alias("_text")), "_id", max_docs)
     word = r"(?<![A-Za-z0-9+/_=-])[A-Za-z][A-Za-z_-]{7,}(?![A-Za-z0-9+/_=-])"
     words = chosen.select(F.explode(F.array_distinct(F.regexp_extract_all("_text", F.lit(word), F.lit(0)))).alias("w"))
     return [row.w for row in words.distinct().orderBy(F.xxhash64("w"), "w").limit(max_samples).collect()]

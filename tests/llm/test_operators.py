@@ -7,10 +7,12 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions
 from tokenizers import Tokenizer
 
 from bitext.llm import bpe, chat, cotraining, divergence, exact, mixing, secrets, simhash, token_counts, urls
 from bitext.llm.components import connected_components
+from bitext.llm.labelled import sample_ids, sample_labelled
 
 DOCS = "doc_id long, text string, lang string, source string, body string, kept boolean"
 
@@ -143,6 +145,14 @@ def test_secrets_are_found_and_words_are_not(spark):
     assert got == {0: [("assign", 2, 18)], 1: [("access", 0, 20)], 2: [("hex", 2, 26)], 3: [], 4: [], 5: [("random", 4, 28)], 6: []}
 
 
+def test_samples_are_the_smallest_hashes(spark):
+    rows = spark.range(5000).withColumnRenamed("id", "doc_id")
+    wanted = rows.orderBy(functions.xxhash64("doc_id")).limit(40)
+    assert {r.doc_id for r in sample_ids(rows, "doc_id", 40).collect()} == {r.doc_id for r in wanted.collect()}
+    labels = spark.createDataFrame([(1, 0), (1, 1), (2, None), (None, 1)], "doc_id long, quality int")
+    assert [tuple(r) for r in sample_labelled(rows, labels, "quality", 10).collect()] == [(1, 1)]
+
+
 def test_quality_classifier_on_held_out_rows():
     draw = random.Random(2)
 
