@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from bitext.functions import rules as R
 from bitext.functions.text import clean_pair, fingerprint
 from bitext.functions.tokenize import tokenize_columns
-from bitext.operators.common import MAX_BROADCAST_ROWS, count_small, maybe_broadcast
+from bitext.operators.common import MAX_BROADCAST_ROWS, count_small, maybe_broadcast, number_rows
 
 RuleList = Sequence[tuple[str, Column]]
 
@@ -76,25 +76,19 @@ def dedupe_key(did: Column, pair_id: Column) -> Column:
 
 
 # The packed survivor key is (did rank + 1, or 0 for a null did) * 2**64 +
-# (pair_id + 2**63): one decimal(38,0) that orders like (did, pair_id). With
-# ranks below MAX_BROADCAST_ROWS (< 2**21) it stays under 2**85.
+# (pair_id + 2**63): one decimal(38,0) that orders like (did, pair_id). It has
+# room for 5 * 10**18 ranks.
 _SHIFT = Decimal(2 ** 64)
 _OFFSET = Decimal(2 ** 63)
 _KEY = "decimal(38,0)"
 
 
-def did_ranks(dids: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame | None:
-    """The distinct non-null dids numbered in code-point order, or None when
-    there are more than `max_rows` of them (then they are not broadcast)."""
+def did_ranks(dids: DataFrame) -> DataFrame:
+    """The distinct non-null dids numbered in code-point order, with a
+    broadcast hint if they are few."""
     distinct = dids.select("did").where(F.col("did").isNotNull()).distinct()
-    small, n = count_small(distinct)
-    if n > max_rows:
-        return None
-    from pyspark.sql import Window
-    # At most max_rows rows, already counted: one small window is fine. The
-    # dids are unique, so the numbering is the same whenever it is computed.
-    ranked = small.select("did", (F.row_number().over(Window.orderBy("did")) - 1).alias("_rank"))
-    return F.broadcast(ranked)
+    ranked, n = count_small(number_rows(distinct, "did", "_rank"))
+    return maybe_broadcast(ranked, n)
 
 
 def _packed_key(rank: Column, pair_id: Column) -> Column:
@@ -110,11 +104,10 @@ def dedupe_pairs(df: DataFrame, with_copies: bool = False, dids: DataFrame | Non
     keeps a hot pair from piling its rows onto one reducer.
 
     `dids` is a table whose did column holds every did of `df` (the raw input
-    table will do; only that column is scanned). When its distinct dids are
-    few enough to broadcast, each row's did is replaced by its rank and the
-    survivor is the minimum of one packed decimal, which Spark hash-aggregates;
-    otherwise the survivor is the minimum of a struct, which needs a sort
-    aggregation over the pair texts.
+    table will do; only that column is scanned). With it, each row's did is
+    replaced by its rank and the survivor is the minimum of one packed
+    decimal, which Spark hash-aggregates. Without it, the survivor is the
+    minimum of a struct, which needs a sort aggregation over the pair texts.
     """
     ranks = did_ranks(dids) if dids is not None else None
     counts = [F.count(F.lit(1)).alias("copies")] if with_copies else []
