@@ -24,7 +24,7 @@ from bitext.llm.labelled import sample_ids
 ASSIGN, ACCESS, HEX, RANDOM = "assign", "access", "hex", "random"
 KINDS = (ASSIGN, ACCESS, HEX, RANDOM)
 # Letters in either case are written out: ignoring case would add letters of other alphabets to the names.
-_NAMES = "|".join("_?" .join("".join(f"[{c.upper()}{c}]" for c in part) for part in name.split("_"))
+_NAMES = "|".join("_?".join("".join(f"[{c.upper()}{c}]" for c in part) for part in name.split("_"))
                   for name in ("password", "passwd", "secret", "token", "api_key"))
 ASSIGNED = re.compile(rf"""({_NAMES})["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 ACCESS_KEY = re.compile("AKIA[A-Z0-9]+")
@@ -76,12 +76,15 @@ def find_secrets(text: str | None, ratio: np.ndarray, min_ratio: float = 0.5) ->
     `min_ratio`; one without digits, or of digits alone, is ordinary."""
     text = text or ""
     found = known_secrets(text)
-    known = list(found)
+    known, passed, reach = list(found), 0, 0
     for m in CANDIDATE.finditer(text):
         word = m.group()
+        while passed < len(known) and known[passed][0] < m.end():
+            reach = max(reach, known[passed][1])
+            passed += 1
         if not any(c in word for c in string.digits) or word.isdigit():
             continue
-        if any(a < m.end() and m.start() < b for a, b, _ in known):
+        if m.start() < reach:  # overlaps a known one
             continue
         codes = CODE[np.frombuffer(word.encode("ascii"), np.uint8)]
         if ratio[codes[:-1] * len(LETTERS) + codes[1:]].mean() > min_ratio:

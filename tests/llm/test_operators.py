@@ -140,9 +140,11 @@ def test_secrets_are_found_and_words_are_not(spark):
     ordinary = [name for module in (os, random, np, pytest) for name in dir(module)]
     ratio = secrets.train([(x, False) for x in ordinary] + [(x, True) for x in secrets.random_samples(3000)])
     texts = ['é api_key: "abcdef"', "AKIA" + "A1" * 8 + " AKIA12", "x " + "0a" * 12, "token=abc", None,
-             "see k9Xq2LmZ7vRt4WpB8sNy3HdJ here", "applicationServerConfiguration2 documentation"]
+             "see k9Xq2LmZ7vRt4WpB8sNy3HdJ here", "applicationServerConfiguration2 documentation",
+             "token=k9Xq2LmZ7vRt4WpB8sNy3HdJ k9Xq2LmZ7vRt4WpB8sNy3HdJ token=abcdef"]
     got = {r.doc_id: [tuple(s) for s in r.secrets] for r in secrets.scan_secrets(docs(spark, texts), ratio).collect()}
-    assert got == {0: [("assign", 2, 18)], 1: [("access", 0, 20)], 2: [("hex", 2, 26)], 3: [], 4: [], 5: [("random", 4, 28)], 6: []}
+    assert got == {0: [("assign", 2, 18)], 1: [("access", 0, 20)], 2: [("hex", 2, 26)], 3: [], 4: [], 5: [("random", 4, 28)], 6: [],
+                   7: [("assign", 0, 30), ("random", 31, 55), ("assign", 56, 68)]}
 
 
 def test_samples_are_the_smallest_hashes(spark):
