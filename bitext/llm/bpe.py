@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import json
 import unicodedata
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -38,7 +38,7 @@ def byte_letters() -> list[str]:
 class Codec:
     """Encodes and decodes texts with one vocabulary; `vocabulary` is the file's content."""
 
-    def __init__(self, vocabulary: bytes | str, max_cached_words: int = 400_000):
+    def __init__(self, vocabulary: bytes | str, max_cached_words: int = 200_000):
         file = json.loads(vocabulary)
         ids: dict[str, int] = file["model"]["vocab"]
         end = file["model"]["end_of_word_suffix"] or ""
@@ -119,25 +119,13 @@ class Codec:
         self._learn(set().union(*chunks))
         return [b"".join(map(self.words.__getitem__, found)) for found in chunks]
 
-    def encode(self, texts: Iterable[str | None], max_chars: int = 2_000_000) -> Iterator[bytes]:
+    def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, as little-endian unsigned 32-bit integers."""
-        waiting: list[str] = []
-        size = 0
-        for text in texts:
-            waiting.append(text or "")
-            size += len(waiting[-1])
-            if size >= max_chars:
-                yield from self._encode_batch(waiting)
-                waiting, size = [], 0
-        yield from self._encode_batch(waiting)
-
-    def _encode_batch(self, texts: list[str]) -> Iterator[bytes]:
         # Every second piece is a special token.
         pieces = [self.split_special.split(text) if self.split_special else [text] for text in texts]
         plain = iter(self._encode_plain([piece for found in pieces for piece in found[::2]]))
-        for found in pieces:
-            yield b"".join([self.special[piece].to_bytes(4, "little") if i % 2 else next(plain)
-                            for i, piece in enumerate(found)])
+        return [b"".join([self.special[piece].to_bytes(4, "little") if i % 2 else next(plain)
+                          for i, piece in enumerate(found)]) for found in pieces]
 
     def decode(self, ids: bytes) -> str:
         """The tokens' texts, separated by spaces, as a vocabulary without a decoder of its own gives them."""
@@ -150,6 +138,20 @@ def codec(vocabulary: bytes) -> Codec:
     return Codec(vocabulary)
 
 
+def _portions(batches: Iterator[pd.Series], max_chars: int = 1_000_000) -> Iterator[list[str]]:
+    """The texts in lists that end once they hold `max_chars`, so that few long texts are worked on at a time."""
+    for batch in batches:
+        waiting, size = [], 0
+        for text in batch:
+            waiting.append(text or "")
+            size += len(waiting[-1])
+            if size >= max_chars:
+                yield waiting
+                waiting, size = [], 0
+        if waiting:
+            yield waiting
+
+
 def encode_documents(docs: DataFrame, vocabulary: bytes, text_col: str = "text", out_col: str = "token_ids") -> DataFrame:
     """`docs` with the token ids of each text as one binary value of
     little-endian unsigned 32-bit integers.
@@ -160,8 +162,8 @@ def encode_documents(docs: DataFrame, vocabulary: bytes, text_col: str = "text",
     """
     @F.pandas_udf("binary")
     def encode(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for batch in texts:
-            yield pd.Series(list(codec(vocabulary).encode(batch)), dtype=object)
+        for portion in _portions(texts):
+            yield pd.Series(codec(vocabulary).encode(portion), dtype=object)
 
     return docs.withColumn(out_col, encode(F.col(text_col).cast("string")))
 
@@ -175,3 +177,19 @@ def decode_documents(encoded: DataFrame, vocabulary: bytes, ids_col: str = "toke
             yield pd.Series([codec(vocabulary).decode(x or b"") for x in batch], dtype=object)
 
     return encoded.withColumn(out_col, decode(ids_col))
+
+
+def round_trip_documents(docs: DataFrame, vocabulary: bytes, text_col: str = "text") -> DataFrame:
+    """`docs` with the columns token_ids and decoded, as encode_documents and
+    then decode_documents give them, in one pass: half as many Python workers
+    hold the vocabulary and the texts."""
+    @F.pandas_udf("token_ids binary, decoded string")
+    def recode(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for portion in _portions(texts):
+            ids = codec(vocabulary).encode(portion)
+            yield pd.DataFrame({"token_ids": ids, "decoded": list(map(codec(vocabulary).decode, ids))}, dtype=object)
+
+    both = recode(F.col(text_col).cast("string"))
+    kept = [c for c in docs.columns if c.lower() not in ("token_ids", "decoded")]
+    coded = docs.select(*[docs[c] for c in kept], both.alias("_coded"))
+    return coded.select(*[coded[c] for c in kept], "_coded.token_ids", "_coded.decoded")

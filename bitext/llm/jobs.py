@@ -89,9 +89,8 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's tokens, encoded and decoded again."""
-    file = vocabulary("word_bpe_49k.json")
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
-    decoded = bpe.decode_documents(bpe.encode_documents(docs, file), file)
+    decoded = bpe.round_trip_documents(docs, vocabulary("word_bpe_49k.json"))
     return decoded.select("doc_id", F.floor(F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
                           F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 

@@ -96,6 +96,20 @@ def test_encoding_equals_the_library(spark, tokenizer_dir, odd_texts):
     rows = bpe.decode_documents(encoded, vocabulary).orderBy("doc_id").collect()
     assert [np.frombuffer(r.token_ids, "<u4").tolist() for r in rows] == [*wanted, []]
     assert [r.decoded for r in rows] == [library.decode(x, skip_special_tokens=False) for x in [*wanted, []]]
+    both = bpe.round_trip_documents(docs(spark, [*odd_texts, None]), vocabulary).orderBy("doc_id").collect()
+    assert [(r.token_ids, r.decoded, r.body) for r in both] == [(r.token_ids, r.decoded, r.body) for r in rows]
+
+
+def test_long_texts_are_encoded_in_portions(spark, tokenizer_dir):
+    path = os.path.join(tokenizer_dir, "word_bpe_49k.json")
+    with open(path, "rb") as file:
+        vocabulary = file.read()
+    texts = ["one two " * 200_000, "three", "four " * 300_000, None, "five"]
+    got = bpe.round_trip_documents(docs(spark, texts).coalesce(1), vocabulary).orderBy("doc_id").collect()
+    library = Tokenizer.from_file(path)
+    assert [np.frombuffer(r.token_ids, "<u4").tolist() for r in got] == [
+        library.encode(t or "", add_special_tokens=False).ids for t in texts]
+    assert bpe.round_trip_documents(docs(spark, []), vocabulary).count() == 0
 
 
 def test_prefix_counts_equal_those_of_each_prefix(spark, tokenizer_dir, odd_texts):
