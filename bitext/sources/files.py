@@ -8,6 +8,7 @@ Readers split on tab only, with no quote handling.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -158,9 +159,36 @@ def write_stage(df: DataFrame, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def write_text_stage(df: DataFrame, path: str, cols: Sequence[str]) -> bool:
-    """Write a text stage unless finished; returns True when it was written."""
-    if is_complete(df.sparkSession, path):
-        return False
-    write_pairs(df, path, cols)
-    return True
+def write_version(df: DataFrame, path: str, number: int, partition_by: Sequence[str] = ()) -> str:
+    """Store `df` as version `number` of the table at `path`; returns its name.
+
+    Every call writes a new folder, so a stopped or repeated write never
+    touches rows that are already stored.
+    """
+    version = f"{number:012d}-{uuid.uuid4().hex}"
+    df.write.partitionBy(*partition_by).parquet(f"{path}/version={version}")
+    return version
+
+
+def complete_versions(spark: SparkSession, path: str) -> dict[int, str]:
+    """The finished versions of a table by number, in order. A number written
+    twice (a repeated batch) counts once."""
+    fs, root = _jvm_fs(spark, path)
+    if not fs.exists(root):
+        return {}
+    names = sorted(status.getPath().getName() for status in fs.listStatus(root))
+    found: dict[int, str] = {}
+    for name in (n for n in names if n.startswith("version=")):
+        version = name.removeprefix("version=")
+        number = int(version.split("-")[0])
+        if number not in found and is_complete(spark, f"{path}/{name}"):
+            found[number] = version
+    return found
+
+
+def read_versions(spark: SparkSession, path: str, versions: Sequence[str], schema: str) -> DataFrame:
+    """The rows of some versions of a table, with a `version` column."""
+    if not versions:
+        return spark.createDataFrame([], f"{schema}, version string")
+    return (spark.read.schema(f"{schema}, version string").option("basePath", path)
+            .parquet(*[f"{path}/version={v}" for v in versions]))

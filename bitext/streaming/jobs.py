@@ -1,26 +1,27 @@
 """Structured Streaming versions of the corpus jobs.
 
 Each function starts a streaming query on a given stream of rows, writes
-its table under `out_dir` and keeps progress in `checkpoint`; a restarted
-query resumes from the checkpoint. Every sink write is idempotent per
-micro-batch id (whole-partition overwrites), so a batch replayed after a
-failure replaces, never repeats, its rows.
+its tables under `out_dir` and keeps progress in `checkpoint`; a restarted
+query resumes from the checkpoint.
+
+Preparation and ingest store every micro-batch as a new version and never
+change stored rows. A stop in the middle of a write leaves a version without
+its completion marker, which readers skip and the restarted query writes
+again. `prepared_pairs`, `ingested_pairs` and `alignment_errors` read the
+current state of the tables.
 
 * language counts: a streaming aggregation in complete mode; its state is one
   row per language.
 * preparation: cleaning, the cleaned-text rules and a stream-static anti join
-  with the held-out digests, then a streaming min-key aggregation by cleaned
-  (src, eng) in update mode. Each batch's changed groups are upserted into a
-  table partitioned by a hash of the pair, rewriting only touched partitions.
-* ingest: each batch's lines are staged by batch id with per-file line
-  counts; datasets touched by the batch are re-checked, the ones whose two
-  files now agree are emitted, and the error list is rewritten from the
-  (small) per-file counts, so a late English file clears its dataset.
+  with the held-out digests. A batch stores one row per cleaned pair. Which
+  row of a pair survives is a minimum, so versions merge in any order.
+* ingest: a batch stores its lines by dataset, adds its line counts to those
+  so far, and pairs the datasets it touched whose two files now agree.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -30,10 +31,15 @@ from bitext.functions.text import token_count
 from bitext.operators import ingest as I
 from bitext.operators import prepare as P
 from bitext.operators.common import count_small, materialize, maybe_broadcast
-from bitext.sources.files import path_exists
+from bitext.sources.files import complete_versions, read_versions, write_version
+
+PREPARED = "pair_id long, did string, src string, eng string"
+LINES = "line_no long, text string, side string, did string"
+PAIRS = "did string, line_no long, src string, eng string"
+DATASETS = "did string, src_lines long, eng_lines long, pairs_version string"
 
-# Partitions of the upserted preparation table (by hash of the cleaned pair).
-UPSERT_PARTS = 64
+# Batches after which the prepared table is merged into one version.
+MERGE_EVERY = 50
 
 
 def _start(df_writer, checkpoint: str, once: bool) -> StreamingQuery:
@@ -42,11 +48,6 @@ def _start(df_writer, checkpoint: str, once: bool) -> StreamingQuery:
     return w.start()
 
 
-def _overwrite_partitions(df: DataFrame, path: str, by: list[str]) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*by).parquet(path))
-
-
 def language_counts(stream: DataFrame, out_dir: str, checkpoint: str, once: bool = True) -> StreamingQuery:
     """Running sentences and token sums per source language."""
     counts = stream.select(source_lang(F.col("did")).alias("lang"), token_count(F.col("src")).alias("s"),
@@ -60,59 +61,87 @@ def language_counts(stream: DataFrame, out_dir: str, checkpoint: str, once: bool
 
 
 def prepare(stream: DataFrame, heldout: DataFrame, out_dir: str, checkpoint: str,
-            once: bool = True) -> StreamingQuery:
-    """Keep the untokenized preparation of all rows so far in `out_dir`."""
+            once: bool = True, merge_every: int = MERGE_EVERY) -> StreamingQuery:
+    """Keep the untokenized preparation of all rows so far under `out_dir`.
+
+    `prepared_pairs` reads it. Every `merge_every` batches the versions are
+    merged into one; the merged versions stay until their owner removes them.
+    """
+    out_dir = out_dir.rstrip("/")
     cleaned = P.clean_pairs(stream.select("pair_id", "did", "src", "eng"))
     good = P.apply_rules(cleaned, R.clean_text_rules(F.col("src"), F.col("eng")))
-    digests, n = count_small(P.heldout_digests(P.clean_pairs(heldout.select("src", "eng"))))
-    good = P.decontaminate(good, digests)
-    groups = good.groupBy("src", "eng").agg(F.min(P.dedupe_key(F.col("did"), F.col("pair_id"))).alias("_k"))
+    good = P.decontaminate(good, P.heldout_digests(P.clean_pairs(heldout.select("src", "eng"))))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        part = F.pmod(F.xxhash64("src", "eng"), F.lit(UPSERT_PARTS)).cast("int")
-        changed = materialize(batch.select("src", "eng", "_k", part.alias("part")))
-        if path_exists(spark, out_dir):
-            touched, nt = count_small(changed.select("part").distinct())
-            old = spark.read.parquet(out_dir).join(maybe_broadcast(touched, nt), "part", "left_semi")
-            old = old.select("src", "eng", P.dedupe_key(F.col("did"), F.col("pair_id")).alias("_k"), "part")
-            merged = old.unionByName(changed).groupBy("part", "src", "eng").agg(F.min("_k").alias("_k"))
-        else:
-            merged = changed
-        rows = materialize(merged.select(F.col("_k.pair_id").alias("pair_id"), F.col("_k.did").alias("did"),
-                                         "src", "eng", "part"))
-        _overwrite_partitions(rows, out_dir, ["part"])
-
-    return _start(groups.writeStream.outputMode("update").foreachBatch(sink), checkpoint, once)
+        write_version(P.dedupe_pairs(batch), f"{out_dir}/batches", batch_id)
+        if (batch_id + 1) % merge_every == 0:
+            write_version(prepared_pairs(batch.sparkSession, out_dir), f"{out_dir}/merged", batch_id)
+
+    return _start(good.writeStream.foreachBatch(sink), checkpoint, once)
+
+
+def prepared_pairs(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The prepared table of a `prepare` stream: one row per cleaned pair."""
+    out_dir = out_dir.rstrip("/")
+    merged = complete_versions(spark, f"{out_dir}/merged")
+    last = max(merged, default=-1)
+    newer = [v for n, v in complete_versions(spark, f"{out_dir}/batches").items() if n > last]
+    rows = read_versions(spark, f"{out_dir}/batches", newer, PREPARED)
+    if merged:
+        rows = rows.unionByName(read_versions(spark, f"{out_dir}/merged", [merged[last]], PREPARED))
+    return P.dedupe_pairs(rows)
+
+
+def _datasets(spark: SparkSession, out_dir: str, before: int | None = None) -> DataFrame:
+    """Line counts of every dataset and the version that holds its pairs (null
+    while its files disagree), as of the last finished batch."""
+    path = f"{out_dir}/datasets"
+    done = [v for n, v in complete_versions(spark, path).items() if before is None or n < before]
+    return read_versions(spark, path, done[-1:], DATASETS).drop("version")
 
 
 def ingest(stream: DataFrame, out_dir: str, checkpoint: str, once: bool = True) -> StreamingQuery:
-    """Pair dataset files as they arrive. A file's lines arrive together.
+    """Pair dataset files as their lines arrive, in any number of batches.
 
-    Writes ``pairs`` (did, line_no, src, eng), ``errors`` (did, src_lines,
-    eng_lines) and the staging tables ``lines`` and ``files`` under `out_dir`.
+    `ingested_pairs` and `alignment_errors` read the results. A dataset that
+    gets more lines after it was paired is paired again, and the newer pairs
+    replace the older ones.
     """
     out_dir = out_dir.rstrip("/")
-    lines_path, files_path = f"{out_dir}/lines", f"{out_dir}/files"
-    pairs_path, errors_path = f"{out_dir}/pairs", f"{out_dir}/errors"
+    lines_path = f"{out_dir}/lines"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        sided = materialize(I.file_sides(batch.select("file_path", "line_no", "text")).withColumn(
-            "batch", F.lit(batch_id)))
-        _overwrite_partitions(sided, lines_path, ["batch"])
-        per_file = batch.groupBy("file_path").agg(F.count(F.lit(1)).alias("n"))
-        _overwrite_partitions(per_file.withColumn("batch", F.lit(batch_id)), files_path, ["batch"])
-        counts = materialize(I.file_line_counts(spark.read.parquet(files_path).select("file_path", "n")))
-        counts.where(F.col("src_lines") != F.col("eng_lines")).write.mode("overwrite").parquet(errors_path)
-        touched, nt = count_small(sided.select("did").distinct())
-        ready = counts.where((F.col("src_lines") == F.col("eng_lines")) & (F.col("src_lines") > 0)).join(
-            maybe_broadcast(touched, nt), "did", "left_semi").select("did")
-        ready, nr = count_small(ready)
-        staged = spark.read.parquet(lines_path).join(maybe_broadcast(ready, nr), "did", "left_semi")
-        src = staged.where(F.col("side") == "src").select("did", "line_no", F.col("text").alias("src"))
-        eng = staged.where(F.col("side") == "eng").select("did", "line_no", F.col("text").alias("eng"))
-        out = src.join(eng, ["did", "line_no"]).withColumn("batch", F.lit(batch_id))
-        _overwrite_partitions(out, pairs_path, ["batch"])
+        batch = materialize(batch.select("file_path", "line_no", "text"))
+        write_version(I.file_sides(batch).select("line_no", "text", "side", "did"), lines_path, batch_id, ["did"])
+        new = I.dataset_line_counts(batch).withColumn("touched", F.lit(True))
+        old = _datasets(spark, out_dir, before=batch_id).withColumn("touched", F.lit(False))
+        counts = materialize(new.unionByName(old, allowMissingColumns=True).groupBy("did").agg(
+            F.sum("src_lines").alias("src_lines"), F.sum("eng_lines").alias("eng_lines"),
+            F.max("pairs_version").alias("pairs_version"), F.max("touched").alias("touched")))
+        agree = (F.col("src_lines") == F.col("eng_lines")) & (F.col("src_lines") > 0)
+        # As many names as dataset files arrived in this batch; as literals they prune the folders read.
+        ready = [r.did for r in counts.where(agree & F.col("touched")).select("did").collect()]
+        stored = [v for n, v in complete_versions(spark, lines_path).items() if n <= batch_id]
+        lines = read_versions(spark, lines_path, stored, LINES).where(F.col("did").isin(ready))
+        version = write_version(I.join_sides(lines), f"{out_dir}/pairs", batch_id)
+        paired = F.when(~F.col("touched"), F.col("pairs_version")).when(agree, F.lit(version))
+        write_version(counts.select("did", "src_lines", "eng_lines", paired.alias("pairs_version")),
+                      f"{out_dir}/datasets", batch_id)
 
     return _start(stream.writeStream.foreachBatch(sink), checkpoint, once)
+
+
+def ingested_pairs(spark: SparkSession, out_dir: str) -> DataFrame:
+    """(did, line_no, src, eng) of every dataset whose two files agree so far."""
+    out_dir = out_dir.rstrip("/")
+    current, n = count_small(_datasets(spark, out_dir).where(F.col("pairs_version").isNotNull()).select(
+        "did", F.col("pairs_version").alias("version")))
+    versions = [r.version for r in current.select("version").distinct().collect()]
+    pairs = read_versions(spark, f"{out_dir}/pairs", versions, PAIRS)
+    return pairs.join(maybe_broadcast(current, n), ["did", "version"], "left_semi").drop("version")
+
+
+def alignment_errors(spark: SparkSession, out_dir: str) -> DataFrame:
+    """(did, src_lines, eng_lines) of the datasets whose files disagree so far."""
+    return _datasets(spark, out_dir.rstrip("/")).where(F.col("src_lines") != F.col("eng_lines")).drop("pairs_version")
