@@ -17,16 +17,21 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from bitext.functions.text import WS, split_tokens
+from bitext.operators.common import materialize, number_rows
 
 BLEU_ORDER = 4
 CHRF_ORDER = 6
 CHRF_BETA = 2.0
-
+BOOTSTRAP_SEED = 2004
+# Rows of a test set that one task resamples at a time.
+BOOTSTRAP_BLOCK = 4096
 
 
 def word_ngrams(tokens: str, n: int) -> str:
@@ -71,11 +76,6 @@ def type_counts(hyp_tokens: str, ref_tokens: str) -> str:
             f"acc -> IF(acc.g IS NULL, acc.out, concat(acc.out, array({item}))))")
 
 
-def scoring_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Distinct rows (a row repeated in full counts once), null hyp as ''."""
-    return input_rows(df, keys).distinct()
-
-
 def input_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The scored columns, null hyp or ref as ''."""
     return df.select(*keys, "pair_id", F.coalesce(F.col("hyp"), F.lit("")).alias("hyp"),
@@ -141,40 +141,106 @@ def bleu_from_sums(m: list[Column], h: list[Column], c: Column, r: Column) -> tu
     return bleu, bp, p
 
 
+BLEU_SUMS = [f"{c}{n}" for c in "mh" for n in range(1, BLEU_ORDER + 1)] + ["hyp_len", "ref_len"]
+CHRF_SUMS = [f"{c}{n}" for c in ("cm", "ch", "cr") for n in range(1, CHRF_ORDER + 1)]
+
+
+def _sums(stats: DataFrame, by: Sequence[str], names: Sequence[str]) -> DataFrame:
+    return stats.groupBy(*by).agg(F.count(F.lit(1)).alias("rows"), *[F.sum(c).alias(c) for c in names])
+
+
+def bleu_sums(df: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Rows and summed BLEU statistics per group; sums of groups add up."""
+    return _sums(distinct_stats(df, by, sentence_bleu_stats), by, BLEU_SUMS)
+
+
+def bleu_columns(prefix: str = "") -> tuple[Column, Column, list[Column]]:
+    """(bleu, brevity penalty, [p_n]) from the columns of `bleu_sums`."""
+    def orders(c):
+        return [F.col(f"{prefix}{c}{n}") for n in range(1, BLEU_ORDER + 1)]
+    return bleu_from_sums(orders("m"), orders("h"), F.col(f"{prefix}hyp_len"), F.col(f"{prefix}ref_len"))
+
+
+def chrf_columns(beta: float = CHRF_BETA) -> tuple[Column, Column, Column]:
+    """(chrF, precision, recall), each 0-100, from summed chrF statistics."""
+    def mean(den):
+        return sum((_ratio(F.col(f"cm{n}"), F.col(f"{den}{n}")) for n in range(1, CHRF_ORDER + 1)),
+                   F.lit(0.0)) / CHRF_ORDER
+    prec, rec, b2 = mean("ch"), mean("cr"), beta * beta
+    f = F.when((prec == 0) & (rec == 0), F.lit(0.0)).otherwise(
+        F.lit(100.0 * (1 + b2)) * prec * rec / (F.lit(b2) * prec + rec))
+    return f, F.lit(100.0) * prec, F.lit(100.0) * rec
+
+
 def corpus_bleu(df: DataFrame, by: Sequence[str]) -> DataFrame:
     """Corpus BLEU per group: bleu, bleu_1..4 (100 p_n), bp, hyp_len, ref_len."""
-    stats = distinct_stats(df, by, sentence_bleu_stats)
-    sums = [F.sum(f"m{n}").alias(f"m{n}") for n in range(1, BLEU_ORDER + 1)]
-    sums += [F.sum(f"h{n}").alias(f"h{n}") for n in range(1, BLEU_ORDER + 1)]
-    g = stats.groupBy(*by).agg(*sums, F.sum("hyp_len").alias("hyp_len"), F.sum("ref_len").alias("ref_len"))
-    bleu, bp, p = bleu_from_sums([F.col(f"m{n}") for n in range(1, 5)], [F.col(f"h{n}") for n in range(1, 5)],
-                                 F.col("hyp_len"), F.col("ref_len"))
-    return g.select(*by, bleu.alias("bleu"), *[(F.lit(100.0) * p[i]).alias(f"bleu_{i + 1}") for i in range(4)],
-                    bp.alias("bp"), "hyp_len", "ref_len")
+    bleu, bp, p = bleu_columns()
+    return bleu_sums(df, by).select(
+        *by, bleu.alias("bleu"), *[(F.lit(100.0) * p[i]).alias(f"bleu_{i + 1}") for i in range(BLEU_ORDER)],
+        bp.alias("bp"), "hyp_len", "ref_len")
 
 
 def corpus_chrf(df: DataFrame, by: Sequence[str], beta: float = CHRF_BETA) -> DataFrame:
     """Corpus chrF per group: chrf2, chr_p and chr_r (0-100)."""
-    stats = distinct_stats(df, by, sentence_chrf_stats)
-    sums = []
-    for n in range(1, CHRF_ORDER + 1):
-        sums += [F.sum(f"cm{n}").alias(f"cm{n}"), F.sum(f"ch{n}").alias(f"ch{n}"), F.sum(f"cr{n}").alias(f"cr{n}")]
-    g = stats.groupBy(*by).agg(*sums)
-    prec = sum((_ratio(F.col(f"cm{n}"), F.col(f"ch{n}")) for n in range(1, CHRF_ORDER + 1)), F.lit(0.0)) / CHRF_ORDER
-    rec = sum((_ratio(F.col(f"cm{n}"), F.col(f"cr{n}")) for n in range(1, CHRF_ORDER + 1)), F.lit(0.0)) / CHRF_ORDER
-    b2 = beta * beta
-    f = F.when((prec == 0) & (rec == 0), F.lit(0.0)).otherwise(
-        F.lit(100.0 * (1 + b2)) * prec * rec / (F.lit(b2) * prec + rec))
-    return g.select(*by, f.alias("chrf2"), (F.lit(100.0) * prec).alias("chr_p"),
-                    (F.lit(100.0) * rec).alias("chr_r"))
+    f, prec, rec = chrf_columns(beta)
+    return _sums(distinct_stats(df, by, sentence_chrf_stats), by, CHRF_SUMS).select(
+        *by, f.alias("chrf2"), prec.alias("chr_p"), rec.alias("chr_r"))
 
 
 def score_systems(df: DataFrame, by: Sequence[str] = ("system",)) -> DataFrame:
-    """BLEU with its n-gram precisions and chrF2 per group."""
-    by = list(by)
-    bleu = corpus_bleu(df, by).select(*by, "bleu", "bleu_1", "bleu_2", "bleu_3", "bleu_4")
-    chrf = corpus_chrf(df, by).select(*by, "chrf2")
-    return bleu.join(chrf, by)
+    """BLEU with its n-gram precisions and chrF2 per group, in one pass."""
+    stats = distinct_stats(df, by, lambda rows: sentence_chrf_stats(sentence_bleu_stats(rows)))
+    bleu, _, p = bleu_columns()
+    return _sums(stats, by, BLEU_SUMS + CHRF_SUMS).select(
+        *by, bleu.alias("bleu"), *[(F.lit(100.0) * p[i]).alias(f"bleu_{i + 1}") for i in range(BLEU_ORDER)],
+        chrf_columns()[0].alias("chrf2"))
+
+
+def _resampled_sums(block: pd.DataFrame, names: Sequence[str], resamples: int, seed: int) -> pd.DataFrame:
+    """Sums of one block's statistics in every resample of its whole test set.
+
+    How many draws fall on each block is drawn first, alike in every task;
+    the block's draws are then spread over its own rows.
+    """
+    number, total = int(block["block"].iloc[0]), int(block["rows"].iloc[0])
+    sizes = np.full(-(-total // BOOTSTRAP_BLOCK), BOOTSTRAP_BLOCK)
+    sizes[-1] = total - BOOTSTRAP_BLOCK * (len(sizes) - 1)
+    draws = np.random.default_rng([seed, 0]).multinomial(total, sizes / total, size=resamples)[:, number]
+    times = np.random.default_rng([seed, 1, number]).multinomial(draws, np.full(len(block), 1 / len(block)))
+    sums = times @ block.sort_values("pair_id")[list(names)].to_numpy(np.int64)
+    out = pd.DataFrame(sums, columns=list(names))
+    out.insert(0, "resample", np.arange(resamples))
+    out.insert(0, "system_b", block["system_b"].iloc[0])
+    out.insert(0, "system_a", block["system_a"].iloc[0])
+    return out
+
+
+def compare_systems(df: DataFrame, resamples: int = 1000, seed: int = BOOTSTRAP_SEED) -> DataFrame:
+    """Paired bootstrap test (Koehn 2004) of each two systems on the sentences
+    both translated: their BLEU there, and the share of resampled test sets
+    in which each has the higher BLEU.
+
+    Test sets are resampled in blocks of rows, so no task holds a whole one.
+    """
+    stats = materialize(distinct_stats(df, ["system"], sentence_bleu_stats).select("system", "pair_id", *BLEU_SUMS))
+    a, b = (stats.select("pair_id", F.col("system").alias(f"system_{x}"),
+                         *[F.col(c).alias(f"{x}_{c}") for c in BLEU_SUMS]) for x in "ab")
+    names = [f"{x}_{c}" for x in "ab" for c in BLEU_SUMS]
+    by = ["system_a", "system_b"]
+    shared = number_rows(a.join(b, "pair_id").where(F.col("system_a") < F.col("system_b")), [*by, "pair_id"], "_i")
+    exact = materialize(shared.groupBy(*by).agg(F.count(F.lit(1)).alias("rows"), F.min("_i").alias("_first"),
+                                                *[F.sum(c).alias(c) for c in names]))
+    blocks = shared.join(exact.select(*by, "rows", "_first"), by).withColumn(
+        "block", F.floor((F.col("_i") - F.col("_first")) / BOOTSTRAP_BLOCK)).drop("_i", "_first")
+    schema = "system_a string, system_b string, resample long, " + ", ".join(f"{c} long" for c in names)
+    drawn = blocks.groupBy(*by, "block").applyInPandas(
+        lambda block: _resampled_sums(block, names, resamples, seed), schema)
+    bleu_a, bleu_b = bleu_columns("a_")[0], bleu_columns("b_")[0]
+    wins = (drawn.groupBy(*by, "resample").agg(*[F.sum(c).alias(c) for c in names])
+            .select(*by, bleu_a.alias("_a"), bleu_b.alias("_b")).groupBy(*by)
+            .agg((F.count_if(F.col("_a") > F.col("_b")) / resamples).alias("a_wins"),
+                 (F.count_if(F.col("_b") > F.col("_a")) / resamples).alias("b_wins")))
+    return exact.select(*by, "rows", bleu_a.alias("bleu_a"), bleu_b.alias("bleu_b")).join(wins, by)
 
 
 def per_type_f1(df: DataFrame, by: Sequence[str] = ("system",)) -> DataFrame:

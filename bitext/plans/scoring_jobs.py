@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from bitext.functions.text import token_count
 from bitext.operators import scoring as S
-from bitext.plans.tables import HELDOUT, TRANSLATIONS, table
+from bitext.operators.sampling import language_counts
+from bitext.plans.tables import HELDOUT, TRAIN, TRANSLATIONS, table
 
 
 def _tr(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,6 +48,23 @@ def system_ranking_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.rank_systems(bleu, "lang")
 
 
+def bleu_by_training_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Corpus BLEU per system over languages whose training rows have equally
+    many digits, to see whether more training data gives better output."""
+    sizes = language_counts(table(spark, data_dir, TRAIN)).select(
+        "lang", F.length(F.col("sentences").cast("string")).alias("size_class"))
+    sums = S.bleu_sums(_tr(spark, data_dir), ["system", "lang"]).join(sizes, "lang", "left")
+    pooled = sums.groupBy("system", F.coalesce("size_class", F.lit(0)).alias("size_class")).agg(
+        F.count(F.lit(1)).alias("langs"), *[F.sum(c).alias(c) for c in ["rows", *S.BLEU_SUMS]])
+    return pooled.select("system", "size_class", "langs", "rows", S.bleu_columns()[0].alias("bleu"))
+
+
+def compare_systems_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """BLEU of each two systems on shared sentences, and how often each wins
+    on resampled test sets."""
+    return S.compare_systems(_tr(spark, data_dir))
+
+
 def hypothesis_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sanity counts per system: distinct and repeated rows, null, empty and
     copied outputs, held-out rows it misses, token sums and their ratio."""

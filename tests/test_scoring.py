@@ -66,3 +66,41 @@ def test_corpus_scores_match_brute_force(spark):
         pairs = [(hyp, ref) for _, hyp, ref in distinct]
         assert got[system]["bleu"] == pytest.approx(_bleu(pairs), abs=1e-9)
         assert got[system]["chrf2"] == pytest.approx(_chrf(pairs), abs=1e-9)
+
+
+def test_bootstrap_compares_systems_on_shared_sentences(spark):
+    rnd = random.Random(5)
+    words = "the cat sat on a mat with its hat and bat".split()
+    refs = [" ".join(rnd.choice(words) for _ in range(8)) for _ in range(40)]
+
+    def noisy(ref, share):
+        return " ".join(w if rnd.random() < share else "x" for w in ref.split())
+
+    outputs = {"good": [noisy(r, 0.9) for r in refs], "near": [noisy(r, 0.88) for r in refs],
+               "bad": [noisy(r, 0.6) for r in refs]}
+    rows = [(s, i, hyp, refs[i]) for s, hyps in outputs.items() for i, hyp in enumerate(hyps) if s != "near" or i > 4]
+    rows += rows[:3] + [("alone", 99, "a b", "a b")]
+    df = spark.createDataFrame(rows, "system string, pair_id long, hyp string, ref string")
+    got = {(r.system_a, r.system_b): r for r in S.compare_systems(df).collect()}
+    assert set(got) == {("bad", "good"), ("bad", "near"), ("good", "near")}
+    for (a, b), row in got.items():
+        ids = [i for i in range(40) if "near" not in (a, b) or i > 4]
+        assert row.rows == len(ids)
+        pairs = {s: [(outputs[s][i], refs[i]) for i in ids] for s in (a, b)}
+        assert row.bleu_a == pytest.approx(_bleu(pairs[a])) and row.bleu_b == pytest.approx(_bleu(pairs[b]))
+        wins = 0
+        for _ in range(500):
+            drawn = rnd.choices(range(len(ids)), k=len(ids))
+            wins += _bleu([pairs[a][i] for i in drawn]) > _bleu([pairs[b][i] for i in drawn])
+        assert row.a_wins == pytest.approx(wins / 500, abs=0.08)
+        assert row.a_wins + row.b_wins <= 1
+
+
+def test_resampled_blocks_add_up_to_whole_test_sets(monkeypatch):
+    import pandas as pd
+
+    monkeypatch.setattr(S, "BOOTSTRAP_BLOCK", 4)
+    drawn = [S._resampled_sums(pd.DataFrame({"system_a": "a", "system_b": "b", "block": k, "rows": 10,
+                                             "pair_id": range(n), "one": 1}), ["one"], 50, 1)["one"]
+             for k, n in enumerate((4, 4, 2))]
+    assert (sum(drawn) == 10).all() and drawn[0].nunique() > 1
