@@ -10,11 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bitext.functions import rules as R
 from bitext.functions.text import fingerprint_hex
 from bitext.operators import prepare as P
+from bitext.operators.common import scratch_path
+from bitext.operators.ingest import align_lines, check_alignment
 from bitext.operators.stats import stats_report
 from bitext.plans.tables import HELDOUT, TRAIN, table
-from bitext.sources.files import HELDOUT_COLUMNS, is_complete, write_pairs
+from bitext.sources.files import HELDOUT_COLUMNS, is_complete, read_lines, write_pairs, write_stage
 
 
 def _inputs(spark: SparkSession, data_dir: str):
@@ -37,9 +40,20 @@ def prepare_train_untokenized(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prepare_train_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The older three-pass preparation (bare-link rule, 512 tokens on both
-    sides, final link-residue pass)."""
+    sides, final link-residue pass), written as text and returned."""
     train, heldout = _inputs(spark, data_dir)
-    return P.prepare_train_legacy(train, heldout)
+    return run_prepare_legacy(train, heldout, scratch_path(spark, "legacy"))
+
+
+def run_prepare_legacy(train: DataFrame, heldout: DataFrame, out_dir: str) -> DataFrame:
+    """Write the older preparation under `out_dir`: ``pairs`` with all columns
+    and ``text`` (did, src_tok, eng_tok) as tab-separated part files. Finished
+    outputs are kept. Returns the pairs as stored."""
+    out_dir = out_dir.rstrip("/")
+    pairs = write_stage(P.prepare_train_legacy(train, heldout), f"{out_dir}/pairs")
+    if not is_complete(train.sparkSession, f"{out_dir}/text"):
+        write_pairs(pairs, f"{out_dir}/text", ("did", "src_tok", "eng_tok"))
+    return pairs
 
 
 def prepare_heldout_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,12 +130,27 @@ def run_prepare_untokenized(train: DataFrame, heldout: DataFrame, out_dir: str)
     stopped write) is replaced from scratch, so a rerun after a stop gives
     the same table as an uninterrupted run.
     """
-    from bitext.functions import rules as R
-    from bitext.sources.files import write_stage
-
     out_dir = out_dir.rstrip("/")
     cleaned = P.clean_pairs(train.select("pair_id", "did", "src", "eng"))
     good = P.apply_rules(cleaned, R.clean_text_rules(F.col("src"), F.col("eng")))
     good = P.decontaminate(good, P.heldout_digests(P.clean_pairs(heldout.select("src", "eng"))))
     filtered = write_stage(good, f"{out_dir}/filtered")
     return write_stage(P.dedupe_pairs(filtered, dids=train), f"{out_dir}/deduped")
+
+
+def run_prepare_folder(spark: SparkSession, folder: str, heldout: DataFrame, out_dir: str) -> DataFrame:
+    """From a folder of line-aligned dataset files to the prepared corpus.
+
+    Writes under `out_dir`: ``pairs`` (did, line_no, src, eng) of all datasets
+    whose two files agree, ``errors`` with the line counts of the others, and
+    ``prepared`` with one row per cleaned pair, which is returned. Finished
+    stages are reused on a rerun.
+    """
+    out_dir = out_dir.rstrip("/")
+    if not (is_complete(spark, f"{out_dir}/pairs") and is_complete(spark, f"{out_dir}/errors")):
+        lines = read_lines(spark, folder)
+        write_stage(check_alignment(lines), f"{out_dir}/errors")
+        write_stage(align_lines(lines), f"{out_dir}/pairs")
+    pairs = spark.read.parquet(f"{out_dir}/pairs").withColumnRenamed("line_no", "pair_id")
+    prepared = P.prepare_untokenized(pairs, heldout).withColumnRenamed("pair_id", "line_no")
+    return write_stage(prepared.select("did", "line_no", "src", "eng"), f"{out_dir}/prepared")

@@ -13,10 +13,11 @@ from bitext.functions import rules as R
 from bitext.functions.ids import ID_FIELDS, is_valid_did, orient_langs, parse_did, source_lang
 from bitext.functions.text import fingerprint, split_tokens
 from bitext.operators import prepare as P
-from bitext.operators.common import count_small, materialize, maybe_broadcast, number_rows
+from bitext.operators.common import count_small, materialize, maybe_broadcast, number_rows, scratch_path
 from bitext.operators.sampling import downsample, language_counts, sampling_rates
 from bitext.operators.stats import stats_report
 from bitext.plans.tables import HELDOUT, TRAIN, table
+from bitext.sources.files import is_complete, write_aligned, write_pairs, write_stage
 
 
 # SQL statements of some reports, for DuckDB over the tables as views.
@@ -106,9 +107,25 @@ def sampling_rates_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def downsample_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each language sampled down to an expected one million pairs; smaller
-    languages kept whole; incomplete rows dropped."""
-    return downsample(table(spark, data_dir, TRAIN).select("pair_id", "did", "src", "eng"))
+    """Training pairs with each language capped at an expected million,
+    written as text files and returned."""
+    return run_downsample(table(spark, data_dir, TRAIN), scratch_path(spark, "sample"))
+
+
+def run_downsample(pairs: DataFrame, out_dir: str, rates: DataFrame | None = None) -> DataFrame:
+    """Write the language-capped sample under `out_dir`: ``pairs`` with ids,
+    ``text`` as tab-separated part files, and ``aligned.src``, ``.eng`` and
+    ``.did`` line by line. Finished outputs are kept. `rates` may come from a
+    statistics file (`read_stats`). Returns the sample as stored."""
+    out_dir = out_dir.rstrip("/")
+    spark = pairs.sparkSession
+    sample = write_stage(downsample(pairs.select("pair_id", "did", "src", "eng"), rates), f"{out_dir}/pairs")
+    if not is_complete(spark, f"{out_dir}/text"):
+        write_pairs(sample, f"{out_dir}/text")
+    aligned = ("src", "eng", "did")
+    if not all(is_complete(spark, f"{out_dir}/aligned.{c}") for c in aligned):
+        write_aligned(sample, f"{out_dir}/aligned", aligned)
+    return sample
 
 
 def parse_dataset_ids(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
@@ -70,8 +70,13 @@ def read_pairs(spark: SparkSession, paths: str | Sequence[str],
     if isinstance(paths, str):
         paths = [paths]
     lines = spark.read.option("lineSep", "\n").text(list(paths))
-    fields = F.split(F.make_valid_utf8(F.col("value")), "\t", -1)
-    return lines.select(*[F.nullif(F.get(fields, i), F.lit("")).alias(c) for i, c in enumerate(cols)])
+    return lines.select(*tsv_fields(F.col("value"), cols))
+
+
+def tsv_fields(line: Column, cols: Sequence[str]) -> list[Column]:
+    """The named fields of a tab-separated line; empty or missing ones are null."""
+    fields = F.split(F.make_valid_utf8(line), "\t", -1)
+    return [F.nullif(F.get(fields, i), F.lit("")).alias(c) for i, c in enumerate(cols)]
 
 
 def write_single(df: DataFrame, path: str, cols: Sequence[str], order_by: Sequence[str],
@@ -121,11 +126,11 @@ def read_lines(spark: SparkSession, paths: str | Sequence[str], text_col: str =
     many splits: each split's rows are counted, a running sum over the splits
     of a file gives each split's first line number, and that small table is
     joined back. Part files of one output (``part-00000`` ...) are numbered
-    as one file in name order.
+    as one file in name order. Folders are read with all folders below them.
     """
     if isinstance(paths, str):
         paths = [paths]
-    raw = spark.read.option("lineSep", "\n").text(list(paths)).select(
+    raw = spark.read.option("lineSep", "\n").option("recursiveFileLookup", True).text(list(paths)).select(
         F.col("value").alias(text_col),
         F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_block_start").alias("_block"),
