@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bitext.operators.ingest import align_lines, check_alignment
 from bitext.plans.tables import ALIGNED, table
-from bitext.sources.files import is_complete, write_pairs
 
 # Ingest in SQL: dataset files, their sides, line counts per dataset, and the
 # pairs of datasets whose two files agree.
@@ -49,20 +48,3 @@ def ingest_aligned_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def alignment_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Datasets whose source and English files differ in lines or lack a side."""
     return check_alignment(table(spark, data_dir, ALIGNED).select("file_path", "line_no", "text"))
-
-
-def run_ingest(lines: DataFrame, out_dir: str) -> dict:
-    """Write ingested pairs (did, src, eng) and the error table as text
-    stages; a finished stage (with its completion marker) is skipped."""
-    spark = lines.sparkSession
-    out_dir = out_dir.rstrip("/")
-    done = {}
-    for name, df, cols in (("pairs", align_lines(lines), ("did", "src", "eng")),
-                           ("errors", check_alignment(lines), ("did", "src_lines", "eng_lines"))):
-        path = f"{out_dir}/{name}"
-        if is_complete(spark, path):
-            done[name] = "skipped"
-        else:
-            write_pairs(df, path, cols)
-            done[name] = "written"
-    return done

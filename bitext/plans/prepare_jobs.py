@@ -17,7 +17,7 @@ from bitext.operators.common import scratch_path
 from bitext.operators.ingest import align_lines, check_alignment
 from bitext.operators.stats import stats_report
 from bitext.plans.tables import HELDOUT, TRAIN, table
-from bitext.sources.files import HELDOUT_COLUMNS, is_complete, read_lines, write_pairs, write_stage
+from bitext.sources.files import is_complete, read_lines, write_pairs, write_stage
 
 
 def _inputs(spark: SparkSession, data_dir: str):
@@ -96,31 +96,6 @@ def decontaminate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.decontaminate(cleaned, digests)
 
 
-def run_prepare(spark: SparkSession, train: DataFrame, heldout: DataFrame, out_dir: str) -> dict:
-    """Prepare training and held-out pairs and write both as text stages.
-
-    Writes ``<out_dir>/train`` (did, src_tok, eng_tok) and
-    ``<out_dir>/heldout`` (did, src_tok, eng_tok, src, eng) as headerless
-    tab-separated part files. A stage whose completion marker exists is
-    skipped; a stage without it is rewritten from scratch.
-    """
-    out_dir = out_dir.rstrip("/")
-    done = {}
-    train_out, heldout_out = f"{out_dir}/train", f"{out_dir}/heldout"
-    if is_complete(spark, train_out):
-        done["train"] = "skipped"
-    else:
-        prepared = P.prepare_train(train, heldout)
-        write_pairs(prepared, train_out, ("did", "src_tok", "eng_tok"))
-        done["train"] = "written"
-    if is_complete(spark, heldout_out):
-        done["heldout"] = "skipped"
-    else:
-        write_pairs(P.prepare_heldout(heldout), heldout_out, HELDOUT_COLUMNS)
-        done["heldout"] = "written"
-    return done
-
-
 def run_prepare_untokenized(train: DataFrame, heldout: DataFrame, out_dir: str) -> DataFrame:
     """The untokenized preparation as two stored stages, resumable.
 
