@@ -13,6 +13,7 @@ reference. Both bounds hold for any input, so the table of references is small.
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -98,6 +99,16 @@ def js_distance(p: Column, q: Column) -> Column:
     return F.sqrt(F.greatest(F.lit(0.0), F.aggregate(terms, F.lit(0.0), lambda a, x: a + x) / 2))
 
 
+def sampling_distance(n_words: Column, n_common: Column, deviations: float = 4.0) -> Column:
+    """The distance that a text of `n_words` words drawn from its language's own
+    shares stays under, but for chance beyond so many standard deviations.
+
+    The squared distance of a sample is close to a chi-squared variable, with
+    one degree of freedom for each common word, over 8 ln(2) n_words.
+    """
+    return F.sqrt((n_common + deviations * F.sqrt(2 * n_common)) / (8 * math.log(2) * F.greatest(n_words, F.lit(1))))
+
+
 def language_references(docs: DataFrame, text_col: str = "text", lang_col: str = "lang",
                         word_share: float = 0.01, language_share: float = 0.001) -> DataFrame:
     """For each language of `docs`: its common words, their shares followed by
@@ -124,18 +135,17 @@ def language_references(docs: DataFrame, text_col: str = "text", lang_col: str =
 
 def quality_rules(docs: DataFrame, references: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                   lang_col: str = "lang", min_words: int = 50, max_repeated_pct: int = 50,
-                  max_class_distance: float = 0.2, min_common_words: int = 300,
-                  max_word_distance: float = 0.2) -> DataFrame:
+                  max_class_distance: float = 0.2, max_word_distance: float = 0.2) -> DataFrame:
     """One row per document: its counts, whether the plain rules fail it, its
     distances from its language, and whether it is kept.
 
     The plain rules fail a document of fewer than `min_words` words, or with
     more than `max_repeated_pct` percent of them in repeated windows of three.
     Of the others, one is rejected if its character classes are further than
-    `max_class_distance` from the language's, or, from `min_common_words` words
-    on, if its common words are further than `max_word_distance`: in shorter
-    texts their counts say too little. Languages without a reference are
-    judged by the plain rules alone; their distances are null.
+    `max_class_distance` from the language's, or if its common words are
+    further than `max_word_distance` and further than chance takes a text of
+    its length. Languages without a reference are judged by the plain rules
+    alone; their distances are null.
 
     Null texts count as empty, null languages as the language ''. Repeated
     rows stay. Other columns are ignored; an empty table gives an empty result.
@@ -148,10 +158,11 @@ def quality_rules(docs: DataFrame, references: DataFrame, id_col: str = "doc_id"
     rows = rows.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         js_distance(_shares(F.col("class_counts"), F.col("word_chars")), F.col("class_shares")).alias("class_distance"),
-        js_distance(_shares(counts, F.col("n_words")), F.col("word_shares")).alias("word_distance"))
+        js_distance(_shares(counts, F.col("n_words")), F.col("word_shares")).alias("word_distance"),
+        sampling_distance(F.col("n_words"), F.size("common_words")).alias("by_chance"))
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeated_pct * F.col("n_words"))
     far = (F.col("class_distance") > max_class_distance) | (
-        (F.col("n_words") >= min_common_words) & (F.col("word_distance") > max_word_distance))
+        F.col("word_distance") > F.greatest(F.lit(max_word_distance), F.col("by_chance")))
     return rows.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         failed.alias("base_failed"), (~failed & ~F.coalesce(far, F.lit(False))).alias("kept"),

@@ -79,6 +79,21 @@ def test_quality_rules_count_and_judge(spark):
     assert divergence.quality_rules(docs(spark, [prose[1]], "xx"), references).first().kept
 
 
+def test_short_texts_are_compared_with_their_language(spark):
+    draw = random.Random(8)
+    rare = [f"{a}{b}{c}" for a in "bdfglmnprst" for b in "aeiou" for c in "dklmnprst"]
+
+    def prose(common, n):
+        return " ".join(draw.choices([*common, *rare], [30] * len(common) + [1] * len(rare), k=n))
+
+    english, german = ["the", "of", "and", "to", "in"], ["der", "und", "die", "zu", "mit"]
+    references = divergence.language_references(docs(spark, [prose(english, 400) for _ in range(30)]))
+    sizes = [60, 100, 150, 299] * 10
+    for common, kept in ((english, True), (german, False), ([], False)):
+        got = divergence.quality_rules(docs(spark, [prose(common, n) for n in sizes]), references).collect()
+        assert {(r.base_failed, r.kept) for r in got} == {(False, kept)}
+
+
 @pytest.fixture(scope="module")
 def odd_texts():
     draw = random.Random(1)
