@@ -7,8 +7,8 @@ prose: shouting, symbol runs, link lists, word salad, the wrong language.
 
 The references are learned from documents known to be good. A common word
 makes up at least a given share of its language's words, so there are at most
-1 / share of them; a language needs a given share of all words to have a
-reference. Both bounds hold for any input, so the table of references is small.
+1 / share of them. Every language with words has a reference; the fewer words
+it comes from, the further a text may be from it.
 """
 
 from __future__ import annotations
@@ -19,6 +19,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bitext.operators.common import materialize, maybe_broadcast
+
+# Most references that are broadcast; each takes a few kilobytes at most.
+MAX_BROADCAST_LANGUAGES = 20_000
 SPACES = r"[\x20\x09-\x0D]+"
 # Everything outside a class, so that what remains after its removal is counted.
 CLASSES = {"upper": r"[^\p{Lu}]++", "digits": r"[^\p{N}]++", "stops": r"[^.,;:?'\"()\-]++", "symbols": r"[^#*$%&|<>]++"}
@@ -99,36 +103,40 @@ def js_distance(p: Column, q: Column) -> Column:
     return F.sqrt(F.greatest(F.lit(0.0), F.aggregate(terms, F.lit(0.0), lambda a, x: a + x) / 2))
 
 
-def sampling_distance(n_words: Column, n_common: Column, deviations: float = 4.0) -> Column:
-    """The distance that a text of `n_words` words drawn from its language's own
-    shares stays under, but for chance beyond so many standard deviations.
+def sampling_distance(n_words: Column, reference_words: Column, n_common: Column, deviations: float = 4.0) -> Column:
+    """The distance that a text of `n_words` words stays under from a reference
+    made of `reference_words` words of the same language, but for chance
+    beyond so many standard deviations.
 
-    The squared distance of a sample is close to a chi-squared variable, with
-    one degree of freedom for each common word, over 8 ln(2) n_words.
+    The squared distance of two samples is close to a chi-squared variable,
+    with one degree of freedom for each common word, times the sum of their
+    inverse sizes over 8 ln(2).
     """
-    return F.sqrt((n_common + deviations * F.sqrt(2 * n_common)) / (8 * math.log(2) * F.greatest(n_words, F.lit(1))))
+    noise = (1 / F.greatest(n_words, F.lit(1)) + 1 / reference_words) / (8 * math.log(2))
+    return F.sqrt((n_common + deviations * F.sqrt(2 * n_common)) * noise)
 
 
 def language_references(docs: DataFrame, text_col: str = "text", lang_col: str = "lang",
-                        word_share: float = 0.01, language_share: float = 0.001) -> DataFrame:
-    """For each language of `docs`: its common words, their shares followed by
-    that of all other words, and the shares of its character classes.
-
-    At most 1 / language_share rows, of at most 1 / word_share words each.
+                        word_share: float = 0.01, min_times: int = 5) -> DataFrame:
+    """For each language of `docs` that has words: how many, its common words,
+    at most 1 / word_share, their shares followed by that of all other words,
+    and the shares of its character classes. A word seen less than `min_times`
+    times counts as one of the others, as its share is mostly chance.
     """
     rows = _class_counts(words_of(docs, text_col, lang_col))
     sizes = rows.groupBy("lang").agg(
         F.sum(F.size("words")).cast("double").alias("n"), F.sum("word_chars").cast("double").alias("chars"),
         F.array(*[F.sum(F.col("class_counts")[i]) for i in range(len(CLASSES))]).alias("class_counts"))
-    everything = sizes.agg(F.sum("n").alias("all"))
-    sizes = sizes.join(F.broadcast(everything), (F.col("n") > 0) & (F.col("n") >= language_share * F.col("all")))
+    sizes = materialize(sizes.where("n > 0"))
+    few = maybe_broadcast(sizes, sizes.count(), MAX_BROADCAST_LANGUAGES)
     words = rows.select("lang", F.explode("words").alias("word")).groupBy("lang", "word").agg(
         F.count(F.lit(1)).alias("times"))
-    common = (words.join(F.broadcast(sizes), "lang").where(F.col("times") >= word_share * F.col("n"))
+    common = (words.join(few, "lang")
+              .where((F.col("times") >= word_share * F.col("n")) & (F.col("times") >= min_times))
               .groupBy("lang").agg(F.sort_array(F.collect_list(F.struct(
                   "word", F.col("times").cast("double").alias("times")))).alias("common")))
     return sizes.join(common, "lang", "left").select(
-        "lang", F.coalesce("common.word", F.array().cast("array<string>")).alias("common_words"),
+        "lang", F.col("n").alias("reference_words"), F.coalesce("common.word", F.array().cast("array<string>")).alias("common_words"),
         _shares(F.coalesce("common.times", F.array().cast("array<double>")), F.col("n")).alias("word_shares"),
         _shares(F.col("class_counts"), F.col("chars")).alias("class_shares"))
 
@@ -149,17 +157,17 @@ def quality_rules(docs: DataFrame, references: DataFrame, id_col: str = "doc_id"
 
     Null texts count as empty, null languages as the language ''. Repeated
     rows stay. Other columns are ignored; an empty table gives an empty result.
-    `references` is the small table that language_references() returns.
+    `references` is the table that language_references() returns.
     """
     rows = text_measures(words_of(docs, text_col, lang_col, F.col(id_col).alias("doc_id")))
-    rows = rows.join(F.broadcast(references), "lang", "left")
+    rows = rows.join(maybe_broadcast(references, references.count(), MAX_BROADCAST_LANGUAGES), "lang", "left")
     counts = F.transform("common_words", lambda word: (
         F.col("n_words") - F.size(F.array_remove("words", word))).cast("double"))
     rows = rows.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         js_distance(_shares(F.col("class_counts"), F.col("word_chars")), F.col("class_shares")).alias("class_distance"),
         js_distance(_shares(counts, F.col("n_words")), F.col("word_shares")).alias("word_distance"),
-        sampling_distance(F.col("n_words"), F.size("common_words")).alias("by_chance"))
+        sampling_distance(F.col("n_words"), F.col("reference_words"), F.size("common_words")).alias("by_chance"))
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeated_pct * F.col("n_words"))
     far = (F.col("class_distance") > max_class_distance) | (
         F.col("word_distance") > F.greatest(F.lit(max_word_distance), F.col("by_chance")))

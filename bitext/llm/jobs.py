@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from bitext.llm import bpe, chat, cotraining, divergence, exact, mixing, secrets, simhash, token_counts, urls
 from bitext.llm.labelled import sample_labelled
-from bitext.operators.common import materialize
+from bitext.operators.common import count_small, materialize, maybe_broadcast
 
 MAX_TOKENS = 1024
 # Shares of the mixed corpus' words by language.
@@ -82,9 +82,9 @@ def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts, distances from its language and the verdict for each document."""
     docs = table(spark, data_dir, "documents")
-    good = table(spark, data_dir, "labels").where("quality = 1")
-    sample = materialize(sample_labelled(docs.select("doc_id", "text", "lang"), good, "quality", max_rows=4000))
-    return divergence.quality_rules(docs, materialize(divergence.language_references(sample)))
+    good, n = count_small(table(spark, data_dir, "labels").where("quality = 1").select("doc_id"))
+    known = docs.select("doc_id", "text", "lang").join(maybe_broadcast(good, n), "doc_id", "left_semi")
+    return divergence.quality_rules(docs, materialize(divergence.language_references(known)))
 
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -94,6 +94,20 @@ def test_short_texts_are_compared_with_their_language(spark):
         assert {(r.base_failed, r.kept) for r in got} == {(False, kept)}
 
 
+def test_rare_languages_have_references(spark):
+    draw = random.Random(9)
+    rare = [f"{a}{b}{c}" for a in "bdfglmnprst" for b in "aeiou" for c in "dklmnprst"]
+
+    def prose(common, n):
+        return " ".join(draw.choices([*common, *rare], [60] * len(common) + [1] * len(rare), k=n))
+
+    known = docs(spark, ["the cat of house " * 50_000] * 4).union(docs(spark, [prose(["ja", "on", "ei"], 600)], "fi"))
+    references = divergence.language_references(known.union(docs(spark, ["yksi kaksi"], "et")))
+    texts = [prose(["ja", "on", "ei"], 300), prose(["der", "und", "die"], 300)]
+    assert [r.kept for r in divergence.quality_rules(docs(spark, texts, "fi"), references).orderBy("doc_id").collect()] == [True, False]
+    assert divergence.quality_rules(docs(spark, texts[:1], "et"), references).first().kept
+
+
 @pytest.fixture(scope="module")
 def odd_texts():
     draw = random.Random(1)
