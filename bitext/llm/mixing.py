@@ -5,6 +5,8 @@ labelled table gives each document its probabilities over the domains, and a
 least-squares fit finds how often to take each document, so that the expected
 tokens of every domain match the targets. The fit is a projected gradient
 descent: rates are never negative, start at 1 and change no more than needed.
+Steps are scaled by the tokens that the domains hold and share, so small
+domains reach their targets as fast as large ones.
 """
 
 from __future__ import annotations
@@ -65,13 +67,16 @@ def _rate(steps: list[list[float]]) -> Column:
     return F.aggregate(F.lit(steps), F.lit(1.0), lambda rate, step: F.greatest(F.lit(0.0), rate - _dot(F.col("posterior"), step)))
 
 
-def fit_steps(members: DataFrame, weights: list[float], total_tokens: float | None = None, max_steps: int = 80,
-              tolerance: float = 0.002) -> list[list[float]]:
+def fit_steps(members: DataFrame, weights: list[float], total_tokens: float | None = None,
+              tolerance: float = 0.002, patience: int = 20) -> list[list[float]]:
     """The gradient steps that bring the domains' expected tokens to their targets.
 
     Documents of equal posteriors get equal rates, so their tokens are added
     up first. `total_tokens` is the size of the mix; by default the smallest,
-    and 2% over, at which no domain has to lose tokens.
+    and 2% over, at which no domain has to lose tokens. Each domain ends within
+    `tolerance` of its target, as a share of it (of the largest target, for a
+    target of 0). Each step brings the fit closer; if `patience` steps
+    together gain less than 5%, no rates reach the targets: a ValueError.
     """
     k = len(weights)
     groups = materialize(members.groupBy("posterior").agg(F.sum("tokens").cast("double").alias("tokens")))
@@ -82,13 +87,16 @@ def fit_steps(members: DataFrame, weights: list[float], total_tokens: float | No
         return []
     shares = np.array(weights) / sum(weights)
     size = total_tokens or 1.02 * max(h / s for h, s in zip(have, shares) if s > 0)
-    bend = np.linalg.eigvalsh(np.array([x or 0.0 for x in sums[k:]]).reshape(k, k) / size).max()
+    scale = np.linalg.pinv(np.array([x or 0.0 for x in sums[k:]]).reshape(k, k) / size, hermitian=True)
+    allowed = tolerance * np.where(shares > 0, shares, shares.max())
     steps: list[list[float]] = []
-    while len(steps) < max_steps:
-        excess = have / size - shares
-        if np.abs(excess).max() < tolerance * shares.max():
-            break
-        steps.append((excess / bend).tolist())
+    misses: list[float] = []
+    while (np.abs(excess := have / size - shares) > allowed).any():
+        misses.append(float(np.sqrt(max(0.0, excess @ scale @ excess))))
+        if len(misses) > patience and misses[-1] >= 0.95 * misses[-1 - patience]:
+            raise ValueError(f"no rates reach the target shares {shares.round(4).tolist()}; "
+                             f"the closest mix has {(have / have.sum()).round(4).tolist()}")
+        steps.append((scale @ excess).tolist())
         have = np.array(groups.withColumn("rate", _rate(steps)).agg(*[F.sum(F.col("tokens") * F.col("rate") * x) for x in at]).first())
     return steps
 
@@ -102,8 +110,8 @@ def mix_domains(docs: DataFrame, labelled: DataFrame, targets: dict[str, float],
     `targets` maps domains to their shares of the mixed tokens. Null and empty
     texts have no tokens and the labelled table's shares as posterior.
     Repeated rows stay and get equal copies. Other columns are ignored; an
-    empty table gives an empty result. Targets that no rates can reach are
-    met as closely as possible.
+    empty table gives an empty result. Targets that no rates can reach raise a
+    ValueError.
     """
     if not targets or min(targets.values()) < 0 or sum(targets.values()) <= 0:
         raise ValueError("targets need shares of 0 or more, and one above 0")

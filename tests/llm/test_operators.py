@@ -226,3 +226,20 @@ def test_mixing_reaches_the_targets(spark):
     total = {d: sum(r.tokens * r.rate for r in mixed if r.domain == d) for d in ("en", "de")}
     assert len(mixed) == 41 and total["de"] == pytest.approx(total["en"], rel=0.02) and min(r.rate for r in mixed) >= 0.99
     assert mixing.mix_domains(docs(spark, []), labelled, {"en": 1.0}).count() == 0
+
+
+def test_small_domains_reach_their_targets(spark):
+    targets = [0.55, 0.15, 0.15, 0.15]
+    for small in (10.0, 1.0):
+        tokens = [1000.0 - 3 * small, small, small, small]
+        rows = [([float(i == j) for j in range(4)], t) for i, t in enumerate(tokens)] + [([0.5, 0.5, 0.0, 0.0], small)]
+        members = spark.createDataFrame(rows, "posterior array<double>, tokens double")
+        rated = members.withColumn("rate", mixing._rate(mixing.fit_steps(members, targets))).collect()
+        have = np.array([[r.tokens * r.rate * p for p in r.posterior] for r in rated]).sum(0)
+        assert (have / have.sum()).tolist() == pytest.approx(targets, rel=0.01)
+
+
+def test_targets_out_of_reach_are_an_error(spark):
+    for rows in ([([1.0, 0.0], 10.0)], [([0.9, 0.1], 10.0), ([0.8, 0.2], 10.0)]):
+        with pytest.raises(ValueError, match="no rates reach"):
+            mixing.fit_steps(spark.createDataFrame(rows, "posterior array<double>, tokens double"), [0.5, 0.5])
