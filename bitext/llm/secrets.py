@@ -32,8 +32,9 @@ HEX_RUN = re.compile("[0-9a-f]{24,}")
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 LETTERS = string.ascii_letters + string.digits + "+/_=-"
 # Alphabets that generated secrets use.
-SECRET_ALPHABETS = (string.hexdigits[:16], string.ascii_uppercase + string.digits, string.ascii_letters + string.digits,
-                    string.ascii_letters + string.digits + "-_", string.ascii_letters + string.digits + "+/")
+SECRET_ALPHABETS = (string.hexdigits[:16], string.ascii_letters, string.ascii_uppercase + string.digits,
+                    string.ascii_letters + string.digits, string.ascii_letters + string.digits + "-_",
+                    string.ascii_letters + string.digits + "+/")
 CODE = np.full(128, len(LETTERS), np.int64)
 CODE[[ord(c) for c in LETTERS]] = np.arange(len(LETTERS))
 
@@ -52,6 +53,33 @@ def random_samples(n: int, seed: int = 7) -> list[str]:
     return ["".join(draw.choices(draw.choice(SECRET_ALPHABETS), k=draw.randint(20, 64))) for _ in range(n)]
 
 
+def identifier_samples(words: list[str], n: int, seed: int = 7) -> list[str]:
+    """Words joined and numbered as in names, paths and links, and numbers,
+    dates and runs of one character: more samples with the label "ordinary"."""
+    draw = random.Random(seed)
+    parts = [part for word in words for part in re.split("[^A-Za-z]+", word) if part] or ["name"]
+
+    def number() -> str:
+        return str(draw.randrange(10 ** draw.randint(1, 4)))
+
+    def sample() -> str:
+        form = draw.random()
+        if form < 0.05:
+            return draw.choice(LETTERS) * draw.randint(20, 80)
+        if form < 0.15:
+            return draw.choice(["", "", "-", "/", "_"]).join(f"{draw.randrange(10 ** 4):04}" for _ in range(draw.randint(2, 8)))
+        chosen = draw.choices(parts, k=draw.randint(1, 4))
+        if form < 0.4:
+            chosen = [x.capitalize() for x in chosen]
+        elif form < 0.55:
+            chosen = [x.upper() for x in chosen]
+        if draw.random() < 0.6:
+            chosen.insert(draw.randint(1, len(chosen)), number())
+        return draw.choice(["", "_", "-", "/", "="] if form >= 0.4 else [""]).join(chosen)
+
+    return [sample() for _ in range(n)]
+
+
 def _transitions(samples: Iterable[str], smoothing: float) -> np.ndarray:
     """Log-probability of each character after each other one."""
     counts = np.full((len(LETTERS),) * 2, smoothing)
@@ -73,7 +101,7 @@ def train(samples: Iterable[tuple[str, bool]], smoothing: float = 0.5) -> np.nda
 def find_secrets(text: str | None, ratio: np.ndarray, min_ratio: float = 0.5) -> list[tuple[int, int, str]]:
     """(start, end, kind) of all secrets in a text. A candidate outside the
     known ones is random if its mean log-likelihood ratio per pair is over
-    `min_ratio`; one without digits, or of digits alone, is ordinary."""
+    `min_ratio`."""
     text = text or ""
     found = known_secrets(text)
     known, passed, reach = list(found), 0, 0
@@ -82,8 +110,6 @@ def find_secrets(text: str | None, ratio: np.ndarray, min_ratio: float = 0.5) ->
         while passed < len(known) and known[passed][0] < m.end():
             reach = max(reach, known[passed][1])
             passed += 1
-        if not any(c in word for c in string.digits) or word.isdigit():
-            continue
         if m.start() < reach:  # overlaps a known one
             continue
         codes = CODE[np.frombuffer(word.encode("ascii"), np.uint8)]

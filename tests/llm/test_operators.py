@@ -190,6 +190,21 @@ def test_secrets_are_found_and_words_are_not(spark):
                    7: [("assign", 0, 30), ("random", 31, 55), ("assign", 56, 68)]}
 
 
+@pytest.fixture(scope="module")
+def secret_ratio():
+    words = [name for module in (os, random, np, pytest, functions) for name in dir(module)]
+    ordinary = words + secrets.identifier_samples(words, 3000)
+    return secrets.train([(x, False) for x in ordinary] + [(x, True) for x in secrets.random_samples(3000)])
+
+
+def test_secrets_need_no_digits(secret_ratio):
+    # Made-up credentials.
+    for secret in ("kQxZqLmWvRtJpBgsNyHdXfUc", "qzxkvjwpqhgtrzbmxwfk", "QZXKVJWPQHGTRZBMXWFKLDVN"):
+        assert secrets.find_secrets(f"see {secret} here", secret_ratio) == [(4, 4 + len(secret), "random")]
+    for word in ("applicationServerConfiguration", "-" * 40, "0" * 22, "4929153801746205318847", "release_notes_2024_version_12"):
+        assert secrets.find_secrets(f"see {word} here", secret_ratio) == []
+
+
 def test_samples_are_the_smallest_hashes(spark):
     rows = spark.range(5000).withColumnRenamed("id", "doc_id")
     wanted = rows.orderBy(functions.xxhash64("doc_id")).limit(40)
