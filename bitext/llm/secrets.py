@@ -29,7 +29,9 @@ _NAMES = "|".join("_?".join("".join(f"[{c.upper()}{c}]" for c in part) for part
 ASSIGNED = re.compile(rf"""({_NAMES})["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 ACCESS_KEY = re.compile("AKIA[A-Z0-9]+")
 HEX_RUN = re.compile("[0-9a-f]{24,}")
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+MIN_LENGTH = 20
+CANDIDATE = re.compile(rf"[A-Za-z0-9+/_=-]{{{MIN_LENGTH},}}")
+JOINERS = "+/_=-"
 LETTERS = string.ascii_letters + string.digits + "+/_=-"
 # Alphabets that generated secrets use.
 SECRET_ALPHABETS = (string.hexdigits[:16], string.ascii_letters, string.ascii_uppercase + string.digits,
@@ -98,23 +100,35 @@ def train(samples: Iterable[tuple[str, bool]], smoothing: float = 0.5) -> np.nda
             - _transitions((x for x, is_random in samples if not is_random), smoothing)).ravel()
 
 
+def unknown_parts(text: str, known: list[tuple[int, int, str]]) -> Iterator[tuple[int, int]]:
+    """(start, end) of what the known secrets, given in order, leave of each
+    candidate, without the character that joined it to them."""
+    passed, reach = 0, 0
+    for m in CANDIDATE.finditer(text):
+        start, end = m.span()
+        at = max(start, reach)
+        while passed < len(known) and known[passed][0] < end:
+            a, b, _ = known[passed]
+            if a > at:
+                yield at + (at > start and text[at] in JOINERS), a - (text[a - 1] in JOINERS)
+            at = reach = max(at, reach, b)
+            passed += 1
+        if at < end:
+            yield at + (at > start and text[at] in JOINERS), end
+
+
 def find_secrets(text: str | None, ratio: np.ndarray, min_ratio: float = 0.5) -> list[tuple[int, int, str]]:
-    """(start, end, kind) of all secrets in a text. A candidate outside the
-    known ones is random if its mean log-likelihood ratio per pair is over
-    `min_ratio`."""
+    """(start, end, kind) of all secrets in a text. A candidate, or what known
+    secrets leave of it, is random if it is long enough and its mean
+    log-likelihood ratio per pair is over `min_ratio`."""
     text = text or ""
     found = known_secrets(text)
-    known, passed, reach = list(found), 0, 0
-    for m in CANDIDATE.finditer(text):
-        word = m.group()
-        while passed < len(known) and known[passed][0] < m.end():
-            reach = max(reach, known[passed][1])
-            passed += 1
-        if m.start() < reach:  # overlaps a known one
+    for start, end in unknown_parts(text, list(found)):
+        if end - start < MIN_LENGTH:
             continue
-        codes = CODE[np.frombuffer(word.encode("ascii"), np.uint8)]
+        codes = CODE[np.frombuffer(text[start:end].encode("ascii"), np.uint8)]
         if ratio[codes[:-1] * len(LETTERS) + codes[1:]].mean() > min_ratio:
-            found.append((*m.span(), RANDOM))
+            found.append((start, end, RANDOM))
     return sorted(found, key=lambda x: (x[0], KINDS.index(x[2])))
 
 

@@ -205,6 +205,16 @@ def test_secrets_need_no_digits(secret_ratio):
         assert secrets.find_secrets(f"see {word} here", secret_ratio) == []
 
 
+def test_secrets_joined_to_known_ones_are_found(secret_ratio):
+    # Made-up credentials.
+    key, secret, run = "AKIA" + "A1" * 8, "k9Xq2LmZ7vRt4WpB8sNy3HdJ", "0a" * 12
+    assert secrets.find_secrets(f"{key}/{secret}", secret_ratio) == [(0, 20, "access"), (21, 45, "random")]
+    for joiner in "-_/":
+        assert secrets.find_secrets(f"{secret}{joiner}{run}{joiner}{secret} x", secret_ratio) == [
+            (0, 24, "random"), (25, 49, "hex"), (50, 74, "random")]
+    assert secrets.find_secrets(f"token={secret} {run}/{secret[:12]}", secret_ratio) == [(0, 30, "assign"), (31, 55, "hex")]
+
+
 def test_samples_are_the_smallest_hashes(spark):
     rows = spark.range(5000).withColumnRenamed("id", "doc_id")
     wanted = rows.orderBy(functions.xxhash64("doc_id")).limit(40)
