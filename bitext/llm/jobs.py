@@ -7,13 +7,16 @@ for the values themselves where a result is meant for comparison.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bitext.llm import bpe, chat, cotraining, divergence, exact, mixing, secrets, simhash, token_counts, urls
+from bitext.llm import (bpe, chat, codebooks, cotraining, divergence, exact, mixing, secrets, simhash, token_counts, topk,
+                        urls, whitening)
 from bitext.llm.labelled import sample_labelled
+from bitext.llm.vectors import integer_vectors
 from bitext.operators.common import count_small, materialize, maybe_broadcast
 
 MAX_TOKENS = 1024
@@ -118,3 +121,38 @@ def formatted_conversations(conversations: DataFrame) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's URL is allowed, and by which rule."""
     return urls.judge_urls(table(spark, data_dir, "pages"), URL_RULES)
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding along the 16 largest principal components, in standard deviations."""
+    rows, length = integer_vectors(table(spark, data_dir, "embeddings"), 64)
+    offset = 1_000_000
+    rows = rows.select("vec_id", F.transform("x", lambda c: c + offset).alias("x"))
+    model = whitening.fit_whitening(rows, length)
+    # Long arithmetic is exact, and fails rather than wraps around where 64 bits don't suffice.
+    sums = F.array(*[F.lit(int(s)) for s in model.sums]).cast("array<bigint>")
+    parts = F.zip_with("x", sums, lambda x, s: (x * F.lit(model.n) - s) * (x * F.lit(model.n) - s))
+    deviation = F.aggregate(parts, F.lit(0).cast("long"), lambda total, part: total + part)
+    explained = F.array(*[F.lit(float(e)) for e in model.explained]).cast("array<double>")
+    found = rows.select("vec_id", deviation.alias("deviation"), F.posexplode(whitening.whitened(F.col("x"), model)).alias("at", "whitened"))
+    return found.select("vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation", "whitened",
+                        F.get(explained, "at").alias("explained"), F.lit(model.identity_error).alias("identity_error"))
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding as four bytes, with the error of its code and that of its label's rows."""
+    rows, length = integer_vectors(table(spark, data_dir, "embeddings"), 1024)
+    books = codebooks.fit_codebooks(rows, length)
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    coded = materialize(rows.select("vec_id", "label", codebooks.encode(F.col("x"), length, books).alias("coded"))
+                        .select("vec_id", "label", "coded.*"))
+    labels, n = count_small(coded.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error")))
+    code = F.array_join(F.transform("codes", lambda c: F.lpad(F.lower(F.hex(c)), 2, "0")), "")
+    return coded.join(maybe_broadcast(labels, n), F.col("label").eqNullSafe(F.col("_label"))).select(
+        "vec_id", code.alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five embeddings with the highest inner product for one row in fifty."""
+    rows, length = integer_vectors(table(spark, data_dir, "embeddings"), 256)
+    return topk.exact_top_k(rows, length, F.col("vec_id") % 50 == 0)
