@@ -80,6 +80,12 @@ def latest_versions(listing: DataFrame, order: str = "seq") -> DataFrame:
         F.col("_next").isNull() | (F.col("_next") != key)).drop("_next")
 
 
+def superseded_ids(listing: DataFrame) -> DataFrame:
+    """The dids of older versions only: never the last row of such a run."""
+    latest = latest_versions(listing).select("did")
+    return listing.select("did").distinct().join(latest, "did", "left_anti")
+
+
 def restrict_to_listing(train: DataFrame, kept_listing: DataFrame) -> DataFrame:
     """Training rows whose did is the did of a kept listing row."""
     ids, n = count_small(kept_listing.select("did").distinct())

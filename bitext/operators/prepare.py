@@ -185,12 +185,18 @@ def prepare_untokenized(train: DataFrame, heldout: DataFrame | None = None,
 
     `heldout` is the raw held-out table (src, eng) or None.
     """
+    return dedupe_pairs(prepare_rows(train, heldout, clean_rules), dids=train)
+
+
+def prepare_rows(train: DataFrame, heldout: DataFrame | None = None,
+                 clean_rules: Callable[[Column, Column], RuleList] = R.clean_text_rules) -> DataFrame:
+    """As `prepare_untokenized`, but with all copies of a pair."""
     cleaned = clean_pairs(train.select("pair_id", "did", "src", "eng"))
     good = apply_rules(cleaned, clean_rules(F.col("src"), F.col("eng")))
     if heldout is not None:
         digests = heldout_digests(clean_pairs(heldout.select("src", "eng")))
         good = decontaminate(good, digests)
-    return dedupe_pairs(good, dids=train)
+    return good
 
 
 def prepare_train(train: DataFrame, heldout: DataFrame | None = None) -> DataFrame:

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bitext.operators.ingest import align_lines, check_alignment
+from bitext.operators.common import scratch_path
+from bitext.operators.ingest import align_lines, check_alignment, discover_datasets
 from bitext.plans.tables import ALIGNED, table
+from bitext.sources.files import is_complete, list_files, write_pairs, write_stage
 
 # Ingest in SQL: dataset files, their sides, line counts per dataset, and the
 # pairs of datasets whose two files agree.
@@ -41,8 +43,29 @@ WHERE c.src_lines = c.eng_lines AND c.src_lines > 0
 
 
 def ingest_aligned_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One training pair per line of every dataset whose two files agree."""
-    return align_lines(table(spark, data_dir, ALIGNED).select("file_path", "line_no", "text"))
+    """One training pair per line of every dataset whose two files agree,
+    written as text with the table of errors, and returned."""
+    return run_ingest(table(spark, data_dir, ALIGNED).select("file_path", "line_no", "text"), scratch_path(spark, "ingested"))
+
+
+def run_ingest(lines: DataFrame, out_dir: str) -> DataFrame:
+    """Pair the lines of aligned files under `out_dir`: ``pairs`` (did, line_no,
+    src, eng), ``text`` (did, src, eng) as tab-separated part files, and
+    ``errors``, the datasets whose files disagree, with their line counts.
+    Finished outputs are kept. Returns the pairs as stored."""
+    spark, out_dir = lines.sparkSession, out_dir.rstrip("/")
+    write_stage(check_alignment(lines), f"{out_dir}/errors")
+    done = is_complete(spark, f"{out_dir}/pairs")
+    pairs = spark.read.parquet(f"{out_dir}/pairs") if done else write_stage(align_lines(lines), f"{out_dir}/pairs")
+    if not is_complete(spark, f"{out_dir}/text"):
+        write_pairs(pairs, f"{out_dir}/text")
+    return pairs
+
+
+def folder_datasets(spark: SparkSession, folder: str) -> DataFrame:
+    """The datasets of a download folder with both files and their sizes, to
+    see what is missing or empty before anything is read."""
+    return discover_datasets(list_files(spark, folder))
 
 
 def alignment_errors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,8 @@ markers, so a rerun reuses finished stages and redoes half-written ones.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from bitext.operators.common import scratch_path
 from bitext.operators.ingest import align_lines, check_alignment
 from bitext.operators.stats import stats_report
 from bitext.plans.tables import HELDOUT, TRAIN, table
-from bitext.sources.files import is_complete, read_lines, write_pairs, write_stage
+from bitext.sources.files import HELDOUT_COLUMNS, is_complete, read_lines, write_pairs, write_stage
 
 
 def _inputs(spark: SparkSession, data_dir: str):
@@ -26,9 +28,38 @@ def _inputs(spark: SparkSession, data_dir: str):
 
 def prepare_train_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flagship: clean, filter, remove held-out sentences, deduplicate,
-    tokenize and validate the training pairs."""
+    tokenize and validate the training pairs. Prepares the held-out pairs too,
+    and writes both as text."""
     train, heldout = _inputs(spark, data_dir)
-    return P.prepare_train(train, heldout)
+    return run_prepare(train, heldout, scratch_path(spark, "prepared"))
+
+
+def run_prepare(train: DataFrame, heldout: DataFrame, out_dir: str) -> DataFrame:
+    """Prepare both tables under `out_dir`: ``train/pairs`` with all columns and
+    ``train/text`` (did, src_tok, eng_tok) as tab-separated part files, and the
+    held-out rows as `run_prepare_heldout` does under ``heldout``. Finished
+    outputs are kept. Returns the training pairs as stored."""
+    out_dir = out_dir.rstrip("/")
+    run_prepare_heldout(heldout, f"{out_dir}/heldout")
+    return _store_pairs(lambda: P.prepare_train(train, heldout), f"{out_dir}/train", ("did", "src_tok", "eng_tok"))
+
+
+def run_prepare_heldout(heldout: DataFrame, out_dir: str) -> DataFrame:
+    """Write every held-out pair, cleaned and tokenized, under `out_dir`:
+    ``pairs`` with its id, and ``text`` with the five text columns as
+    tab-separated part files. Finished outputs are kept. Returns the pairs as
+    stored."""
+    return _store_pairs(lambda: P.prepare_heldout(heldout), out_dir.rstrip("/"), HELDOUT_COLUMNS)
+
+
+def _store_pairs(prepare: Callable[[], DataFrame], out_dir: str, text_columns: Sequence[str]) -> DataFrame:
+    """Store what `prepare` returns as ``pairs`` and ``text`` unless that is done."""
+    spark = SparkSession.active()
+    done = is_complete(spark, f"{out_dir}/pairs")
+    pairs = spark.read.parquet(f"{out_dir}/pairs") if done else write_stage(prepare(), f"{out_dir}/pairs")
+    if not is_complete(spark, f"{out_dir}/text"):
+        write_pairs(pairs, f"{out_dir}/text", text_columns)
+    return pairs
 
 
 def prepare_train_untokenized(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,16 +80,13 @@ def run_prepare_legacy(train: DataFrame, heldout: DataFrame, out_dir: str) -> Da
     """Write the older preparation under `out_dir`: ``pairs`` with all columns
     and ``text`` (did, src_tok, eng_tok) as tab-separated part files. Finished
     outputs are kept. Returns the pairs as stored."""
-    out_dir = out_dir.rstrip("/")
-    pairs = write_stage(P.prepare_train_legacy(train, heldout), f"{out_dir}/pairs")
-    if not is_complete(train.sparkSession, f"{out_dir}/text"):
-        write_pairs(pairs, f"{out_dir}/text", ("did", "src_tok", "eng_tok"))
-    return pairs
+    return _store_pairs(lambda: P.prepare_train_legacy(train, heldout), out_dir.rstrip("/"), ("did", "src_tok", "eng_tok"))
 
 
 def prepare_heldout_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every held-out pair cleaned and tokenized, nothing dropped."""
-    return P.prepare_heldout(table(spark, data_dir, HELDOUT))
+    """Every held-out pair cleaned and tokenized, nothing dropped; written as
+    text and returned."""
+    return run_prepare_heldout(table(spark, data_dir, HELDOUT), scratch_path(spark, "heldout"))
 
 
 def prepared_language_stats(spark: SparkSession, data_dir: str) -> DataFrame:

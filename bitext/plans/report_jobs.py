@@ -14,10 +14,11 @@ from bitext.functions.ids import ID_FIELDS, is_valid_did, orient_langs, parse_di
 from bitext.functions.text import fingerprint, split_tokens
 from bitext.operators import prepare as P
 from bitext.operators.common import count_small, materialize, maybe_broadcast, number_rows, scratch_path
+from bitext.operators.lexicon import word_translations
 from bitext.operators.sampling import downsample, language_counts, sampling_rates
-from bitext.operators.stats import stats_report
+from bitext.operators.stats import REPORT_HEADER, stats_report
 from bitext.plans.tables import HELDOUT, TRAIN, table
-from bitext.sources.files import is_complete, write_aligned, write_pairs, write_stage
+from bitext.sources.files import is_complete, write_aligned, write_pairs, write_single, write_stage
 
 
 # SQL statements of some reports, for DuckDB over the tables as views.
@@ -95,9 +96,20 @@ FROM (
 
 
 def language_stats_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sentences and whitespace tokens per source language of the raw
-    training rows, TOTAL first (rank 0)."""
-    return stats_report(table(spark, data_dir, TRAIN).select("did", "src", "eng"))
+    """Sentences and tokens per source language, with a TOTAL row first,
+    written as one file and returned."""
+    train = table(spark, data_dir, TRAIN)
+    report = materialize(stats_report(train.select("did", "src", "eng")))
+    write_stats(report, scratch_path(spark, "stats"))
+    return report
+
+
+def write_stats(report: DataFrame, path: str) -> None:
+    """Write a statistics report as one tab-separated file with a header,
+    unless that is done."""
+    if not is_complete(report.sparkSession, path):
+        named = report.withColumnsRenamed(dict(zip(("lang", "sentences", "src_toks", "eng_toks"), REPORT_HEADER)))
+        write_single(named, path, REPORT_HEADER, ["rank"], header=REPORT_HEADER)
 
 
 def sampling_rates_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -279,16 +291,15 @@ def approx_distinct_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_top_terms(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
-    """The k most frequent English tokens with their counts.
+    """The k most frequent English tokens with approximate counts.
 
-    Counting is exact and distributed (a partial-aggregated count per term);
-    only the top-k rows per partition meet in the final merge.
+    One pass fills a sketch in each task, and only sketches are shuffled. A
+    sketch that tracks 200,000 tokens errs by less than 0.01% of all of them.
     """
     toks = table(spark, data_dir, TRAIN).select(F.explode(split_tokens(F.col("eng"))).alias("term"))
-    g = toks.groupBy("term").agg(F.count(F.lit(1)).alias("est_freq"))
-    top = g.orderBy(F.desc("est_freq"), F.asc("term")).limit(k)
-    w = Window.orderBy(F.desc("est_freq"), F.asc("term"))
-    return top.withColumn("rank", F.row_number().over(w).cast("int"))
+    top = toks.agg(F.expr(f"approx_top_k(term, {int(k)}, 200000)").alias("top")).select(F.inline("top"))
+    w = Window.orderBy(F.desc("count"), F.asc("item"))
+    return top.select(F.col("item").alias("term"), F.col("count").alias("est_freq"), F.row_number().over(w).cast("int").alias("rank"))
 
 
 def sentence_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -305,3 +316,8 @@ def sentence_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return g.select("lang", "side", F.col("n").cast("long"), F.col("_q")[0].cast("int").alias("p50"),
                     F.col("_q")[1].cast("int").alias("p90"), F.col("_q")[2].cast("int").alias("p99"))
 
+
+def learn_word_translations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each source word's most probable English translation, learned from the
+    training pairs: a dictionary for checking datasets in any language."""
+    return word_translations(table(spark, data_dir, TRAIN).select("did", "src", "eng"))

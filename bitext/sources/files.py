@@ -40,6 +40,17 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, path.rstrip("/") + "/" + SUCCESS_MARKER)
 
 
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """(path, bytes) of every file in a folder and those below it, from the
+    listing alone; empty files are included."""
+    fs, root = _jvm_fs(spark, folder)
+    found, files = fs.listFiles(root, True), []
+    while found.hasNext():
+        status = found.next()
+        files.append((status.getPath().toString(), status.getLen()))
+    return spark.createDataFrame(files, "path string, bytes long")
+
+
 def tsv_line(cols: Sequence[str]):
     """The columns joined by tabs, nulls as '', tab, CR and LF as spaces."""
     return F.concat_ws("\t", *[flatten_for_tsv(F.col(c)) for c in cols])

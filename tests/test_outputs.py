@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from bitext.operators.sampling import read_stats
-from bitext.plans import heldout_jobs, prepare_jobs, report_jobs
+from bitext.operators.stats import stats_report
+from bitext.plans import heldout_jobs, ingest_jobs, prepare_jobs, report_jobs
 from bitext.sources import files
 
 PAIR = "pair_id long, did string, src string, eng string"
@@ -86,3 +87,32 @@ def test_older_preparation_writes_its_text(spark, tmp_path):
     pairs = prepare_jobs.run_prepare_legacy(train, train.where("pair_id = 2").select("src", "eng"), str(tmp_path))
     assert [r.pair_id for r in pairs.collect()] == [1]
     assert _lines(f"{tmp_path}/text") == ["g-n-1-deu-eng\tHallo , Welt !\tHello , world !"]
+
+
+def test_prepared_pairs_are_written_once(spark, tmp_path):
+    train = spark.createDataFrame([(1, "g-n-1-deu-eng", "Hallo, Welt!", "Hello, world!"), (2, "g-n-1-deu-eng", "Nein nein", "Held out.")], PAIR)
+    heldout = spark.createDataFrame([(9, None, "Tab\there", "Held out.")], PAIR)
+    pairs = prepare_jobs.run_prepare(train, heldout, str(tmp_path))
+    assert [r.pair_id for r in pairs.collect()] == [1]
+    assert _lines(f"{tmp_path}/train/text") == ["g-n-1-deu-eng\tHallo , Welt !\tHello , world !"]
+    assert _lines(f"{tmp_path}/heldout/text") == ["\tTab here\tHeld out .\tTab here\tHeld out."]
+    before = _changed(tmp_path)
+    assert prepare_jobs.run_prepare(train, heldout, str(tmp_path)).count() == 1
+    assert _changed(tmp_path) == before
+
+
+def test_ingested_pairs_and_errors_are_written_once(spark, tmp_path):
+    lines = spark.createDataFrame([("x/g-n-1-deu-eng.deu", 1, "a\tb"), ("x/g-n-1-deu-eng.eng", 1, "c"), ("x/g-m-1-deu-eng.deu", 1, "d")],
+                                  "file_path string, line_no long, text string")
+    assert [tuple(r) for r in ingest_jobs.run_ingest(lines, str(tmp_path)).collect()] == [("g-n-1-deu-eng", 1, "a\tb", "c")]
+    assert _lines(f"{tmp_path}/text") == ["g-n-1-deu-eng\ta b\tc"]
+    assert [tuple(r) for r in spark.read.parquet(f"{tmp_path}/errors").collect()] == [("g-m-1-deu-eng", 1, 0)]
+    before = _changed(tmp_path)
+    ingest_jobs.run_ingest(lines, str(tmp_path))
+    assert _changed(tmp_path) == before
+
+
+def test_statistics_are_one_file_with_a_header(spark, tmp_path):
+    pairs = spark.createDataFrame([(1, "g-n-1-deu-eng", "a b", "c"), (2, "g-n-1-deu-eng", "a", "c")], PAIR)
+    report_jobs.write_stats(stats_report(pairs), f"{tmp_path}/stats")
+    assert _lines(f"{tmp_path}/stats") == ["Language\tSentences\tSourceToks\tEnglishToks", "TOTAL\t2\t3\t2", "deu\t2\t3\t2"]
