@@ -11,10 +11,9 @@ and budgets need no further encoding.
 from __future__ import annotations
 
 import json
-from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from os.path import commonprefix
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +25,35 @@ from bitext.llm.bpe import byte_letters
 
 WORD_PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 # Endings that are split off whole; cut short, their letter stands alone.
-LONG_ENDINGS = ("'re", "'ve", "'ll")
+LONG_ENDINGS = {"'re", "'ve", "'ll"}
 LONG_SPACE = regex.compile(r"(\s{2,})")
+# Words of up to this many bytes are counted together.
+SHORT_WORD = 40
+# Places for remembered answers, and what spreads keys over them.
+PLACES, SPREAD = 1 << 21, np.int64(0x1E3779B97F4A7C15)
+
+
+def _words(chunk: str) -> list[str]:
+    """The words of a chunk; the first test finds most of those that are one word."""
+    if (chunk[1:] if chunk[0] == " " else chunk).isalpha() and max(chunk) < "\u0250":
+        return [chunk]
+    return WORD_PARTS.findall(chunk)
+
+
+def _slices(counts: np.ndarray, sizes: Iterable[int]) -> list[bytes]:
+    """32-bit counts cut into pieces of the given sizes."""
+    packed = counts.tobytes()
+    ends = [0, *accumulate(4 * int(n) for n in sizes)]
+    return [packed[a:b] for a, b in zip(ends, ends[1:])]
+
+
+def _joined(parts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The counts of adjacent parts as those of one text, and the total after each part."""
+    sizes = np.fromiter(map(len, parts), np.int64, len(parts)) // 4
+    counts = np.frombuffer(b"".join(parts), np.int32).copy()
+    totals = np.cumsum(counts[np.cumsum(sizes) - 1], dtype=np.int32)
+    counts[sizes[0]:] += np.repeat(totals[:-1], sizes[1:])
+    return counts, totals
 
 
 class PrefixCounter:
@@ -50,6 +76,10 @@ class PrefixCounter:
             for byte in reversed(token):
                 node = self.behind.setdefault(node << 8 | byte, len(self.behind) + 1)
             self.ends[node] = i
+        steps = np.array(sorted(self.behind.items()), np.int64)
+        self.steps, self.step_to = steps[:, 0].copy(), steps[:, 1].copy()
+        self.ends_at = np.full(len(self.behind) + 1, -1)
+        self.ends_at[list(self.ends)] = list(self.ends.values())
         merges = [(self.tokens[raw(a)], self.tokens[raw(b)], self.tokens[raw(a) + raw(b)])
                   for a, b in file["model"]["merges"]]
         self.ranks = {a << 32 | b: rank for rank, (a, b, _) in enumerate(merges)}
@@ -58,7 +88,9 @@ class PrefixCounter:
         self.special = regex.compile("|".join(map(regex.escape, sorted(special, key=len, reverse=True)))) \
             if special else None
         self.beside: dict[int, bool] = {}
+        self.asked, self.answers = np.full(PLACES, -1), np.zeros(PLACES, bool)
         self.chunks: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         self.max_cached_words = max_cached_words
 
     def _edge(self, token: int, side: int) -> list[tuple[int, int]]:
@@ -92,51 +124,106 @@ class PrefixCounter:
         self.beside[left << 32 | right] = apart
         return apart
 
-    def _learn_words(self, words: set[str]) -> dict[str, np.ndarray]:
-        """For each word, the tokens of its first 1, 2, ... characters.
+    def _apart(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """_stands() for many pairs of tokens."""
+        pairs = left << 32 | right
+        place = pairs * SPREAD >> 20 & PLACES - 1
+        apart, unknown = self.answers[place], self.asked[place] != pairs
+        if unknown.any():
+            new, at = np.unique(pairs[unknown], return_inverse=True)
+            answers = np.fromiter((self._stands(pair >> 32, pair & 0xFFFFFFFF) for pair in new.tolist()), bool, len(new))
+            apart[unknown] = answers[at]
+            place = place[unknown]
+            self.asked[place] = pairs[unknown]
+            # Of pairs with the same place the one that was stored there keeps it.
+            stored = self.asked[place] == pairs[unknown]
+            self.answers[place[stored]] = answers[at[stored]]
+        return apart
 
-        In sorted order a word shares its first characters, and what is known
-        of them, with the one before it.
-        """
-        found = {}
-        behind, ends, beside, stands = self.behind.get, self.ends.get, self.beside.get, self._stands
-        before, last, count = b"", [-1], [0]
-        for word in sorted(words):
-            data = word.encode("utf-8", "replace")
-            shared = len(commonprefix((before, data)))
-            del last[shared + 1:], count[shared + 1:]
-            for end in range(shared + 1, len(data) + 1):
-                node, start, fits = 0, end, []
-                while start and (node := behind(node << 8 | data[start - 1])):
-                    start -= 1
-                    if (token := ends(node)) is not None:
-                        fits.append((start, token))
-                for start, token in reversed(fits):
-                    if not start or (apart := beside(last[start] << 32 | token)) or (
-                            apart is None and stands(last[start], token)):
-                        break
-                last.append(token)
-                count.append(count[start] + 1)
-            before = data
-            found[word] = count[1:] if len(data) == len(word) else [
-                count[i] for i in np.cumsum([len(c.encode("utf-8", "replace")) for c in word]).tolist()]
-            if word in LONG_ENDINGS:
-                found[word][1] = 2
+    def _count_short(self, words: list[bytes]) -> np.ndarray:
+        """The tokens of each word's first 1, 2, ... characters, word after word.
+
+        All words
+        advance by one byte at a time; the longest come first, so those that
+        still go on are the first ones."""
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        order = np.argsort(-sizes, kind="stable")
+        width = int(sizes.max(initial=0))
+        text = np.frombuffer(b"".join(words[i].ljust(width, b"\0") for i in order), np.uint8).reshape(len(words), width)
+        text = text.T.astype(np.int64)
+        last, count = np.full((width + 1, len(words)), -1), np.zeros((width + 1, len(words)), np.int64)
+        for end in range(1, width + 1):
+            at = np.arange(np.searchsorted(-sizes[order], -end, "right"))
+            left_open, node, fits = np.ones(len(at), bool), np.zeros(len(at), np.int64), []
+            for start in range(end - 1, -1, -1):
+                step = node << 8 | text[start, at]
+                place = np.minimum(np.searchsorted(self.steps, step), len(self.steps) - 1)
+                known = self.steps[place] == step
+                at, node = at[known], self.step_to[place[known]]
+                if not len(at):
+                    break
+                token = self.ends_at[node]
+                fits.append((start, at[token >= 0], token[token >= 0]))
+            for start, at, token in reversed(fits):
+                chosen = left_open[at]
+                if start:
+                    chosen[chosen] = self._apart(last[start, at[chosen]], token[chosen])
+                at = at[chosen]
+                last[end, at], count[end, at], left_open[at] = token[chosen], count[start, at] + 1, False
+        # A character ends where no continuation byte follows.
+        follows = np.vstack([text[1:], np.zeros((1, len(words)), np.int64)])
+        ends = (np.arange(width)[:, None] < sizes[order]) & (follows & 0xC0 != 0x80)
+        back = np.argsort(order)
+        return count[1:].T[back][ends.T[back]].astype(np.int32)
+
+    def _count_long(self, word: bytes) -> np.ndarray:
+        """As _count_short(), for one word."""
+        behind, ends = self.behind.get, self.ends.get
+        last, count = [-1], [0]
+        for end in range(1, len(word) + 1):
+            node, start, fits = 0, end, []
+            while start and (node := behind(node << 8 | word[start - 1])):
+                start -= 1
+                if (token := ends(node)) is not None:
+                    fits.append((start, token))
+            start, token = next((start, token) for start, token in reversed(fits)
+                                if not start or self._stands(last[start], token))
+            last.append(token)
+            count.append(count[start] + 1)
+        return np.array([n for n, byte in zip(count[1:], word[1:] + b" ") if byte & 0xC0 != 0x80], np.int32)
+
+    def _learn_words(self, words: list[str]) -> dict[str, bytes]:
+        """For each word, the tokens of its first 1, 2, ... characters, as 32-bit integers."""
+        coded = [word.encode("utf-8", "replace") for word in words]
+        long = {word: self._count_long(data).tobytes() for word, data in zip(words, coded) if len(data) > SHORT_WORD}
+        short = [word for word in words if word not in long] if long else words
+        counts = self._count_short([data for data in coded if len(data) <= SHORT_WORD])
+        found = dict(zip(short, _slices(counts, map(len, short)))) | long
+        for word in found.keys() & LONG_ENDINGS:
+            changed = np.frombuffer(found[word], np.int32).copy()
+            changed[1] = 2
+            found[word] = changed.tobytes()
         return found
 
     def _learn(self, chunks: set[str]) -> None:
         new = chunks.difference(self.chunks)
-        if len(self.chunks) + len(new) > self.max_cached_words:
-            self.chunks, self.beside = {}, {}
+        if len(self.chunks) + len(new) > self.max_cached_words // 2:
+            # Words that are still in use come back from the older half; the rest goes with it next time.
+            self.older, self.chunks, self.beside = self.chunks, {}, {}
             new = chunks
-        parts = {chunk: WORD_PARTS.findall(chunk) for chunk in new}
-        words = self._learn_words({word for found in parts.values() for word in found})
-        for chunk, found in parts.items():
-            counts = words[found[0]]
-            for word in found[1:]:
-                base = counts[-1]
-                counts = counts + [base + n for n in words[word]]
-            self.chunks[chunk] = array("i", counts).tobytes()
+        again = new & self.older.keys()
+        self.chunks.update((chunk, self.older[chunk]) for chunk in again)
+        new = list(new - again)
+        parts = list(map(_words, new))
+        every = list(chain.from_iterable(parts))
+        if not every:
+            return
+        words = self._learn_words(list(set(every)))
+        counts, totals = _joined([words[word] for word in every])
+        # Totals run on over all chunks; each starts again from 0.
+        before = np.r_[0, totals][np.cumsum([0, *map(len, parts)])[:-1]]
+        sizes = np.fromiter(map(len, new), np.int64, len(new))
+        self.chunks.update(zip(new, _slices(counts - np.repeat(before, sizes).astype(np.int32), sizes)))
 
     def _cut(self, text: str) -> tuple[list[str], list[tuple[int, str]]]:
         """Chunks of a text that are encoded apart from each other, and its
@@ -170,10 +257,7 @@ class PrefixCounter:
             if not parts:
                 found.append(np.zeros(0, np.int32))
                 continue
-            sizes = np.fromiter(map(len, parts), np.int64, len(parts)) // 4
-            counts = np.frombuffer(b"".join(parts), np.int32).copy()
-            totals = np.cumsum(counts[np.cumsum(sizes) - 1], dtype=np.int32)
-            counts[sizes[0]:] += np.repeat(totals[:-1], sizes[1:])
+            counts, _ = _joined(parts)
             for start, run in runs:
                 whole = np.frombuffer(self.chunks[run], np.int32)[-1]
                 counts[start + len(run) - 1] = (counts[start - 1] if start else 0) + whole
@@ -218,8 +302,8 @@ def prefix_token_counts(docs: DataFrame, vocabulary: bytes, id_col: str = "doc_i
     """Columns doc_id, n_bytes and prefix_counts of every row: element i of the
     array is the number of tokens of the first i characters.
 
-    Null and empty texts have an empty array and 0 bytes. Other columns are
-    ignored. A task counts texts of `max_bytes` bytes together at a time;
+    Null and empty texts have an empty array and 0 bytes. Repeated rows stay;
+    an empty table gives no rows. Other columns are ignored. A task counts texts of `max_bytes` bytes together at a time;
     a longer text is counted alone.
     """
     rows = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"),
