@@ -20,15 +20,18 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import RDD, StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bitext.llm.vectors import matrix, pack_blocks, unpack
+from bitext.llm.vectors import BLOCK_BYTES, matrix, pack_blocks, unpack
 from bitext.operators.common import materialize
 
 # Directions whose deviation is this small beside the largest have no variance.
 RANK_TOLERANCE = 1e-10
 CHECK_EVERY = 8
+# What one task reads in a pass.
+TASK_BYTES = 64 << 20
 
 
 @dataclass
@@ -50,20 +53,31 @@ def _centre(x: np.ndarray, n: int, sums: np.ndarray) -> np.ndarray:
     return ((x - whole) * n - rest) / n
 
 
-def _sum_blocks(blocks: DataFrame, length: int, f: Callable[[np.ndarray], np.ndarray], kind: str) -> np.ndarray:
-    """The sum over all blocks of the vector f(block); tasks add up their own
-    blocks, and Spark the tasks' sums by position."""
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = None
-        for batch in batches:
-            for block in batch["x"]:
-                part = f(unpack(block.as_buffer(), length))
-                total = part if total is None else total + part
+def _sum_blocks(blocks: RDD, length: int, f: Callable[[np.ndarray], np.ndarray]) -> np.ndarray | None:
+    """The sum of the arrays f(block) over all blocks, None without blocks.
+    Each task adds up its own blocks first."""
+    def add(own: Iterator[bytes]) -> Iterator[np.ndarray]:
+        parts = (f(unpack(block, length)) for block in own)
+        total = next(parts, None)
         if total is not None:
-            yield pa.RecordBatch.from_pydict({"at": pa.array(range(len(total)), pa.int32()), "value": pa.array(total)})
+            yield sum(parts, total)
 
-    rows = blocks.mapInArrow(add, f"at int, value {kind}").groupBy("at").agg(F.sum("value").alias("value")).collect()
-    return np.array([r["value"] for r in sorted(rows, key=lambda r: r["at"])])
+    # An empty table has partitions without a sum.
+    return blocks.mapPartitions(add).treeAggregate(
+        None, lambda total, part: part if total is None else total + part,
+        lambda a, b: b if a is None else a if b is None else a + b)
+
+
+def _merged(blocks: Iterator[bytes]) -> Iterator[bytes]:
+    """Small blocks of one task put together."""
+    waiting: list[bytes] = []
+    for block in blocks:
+        if waiting and sum(map(len, waiting)) + len(block) > BLOCK_BYTES:
+            yield b"".join(waiting)
+            waiting = []
+        waiting.append(block)
+    if waiting:
+        yield b"".join(waiting)
 
 
 def _orthogonal(v: np.ndarray, basis: np.ndarray) -> np.ndarray:
@@ -74,7 +88,7 @@ def _orthogonal(v: np.ndarray, basis: np.ndarray) -> np.ndarray:
     return v
 
 
-def _bidiagonalise(blocks: DataFrame, length: int, n: int, sums: np.ndarray, wanted: int):
+def _bidiagonalise(blocks: RDD, length: int, n: int, sums: np.ndarray, wanted: int):
     """Right directions V and the bidiagonal B with A V = U B, and the sum of
     squares of A. Runs until the `wanted` largest singular values are settled
     and no direction left can exceed them, or V is complete."""
@@ -91,7 +105,7 @@ def _bidiagonalise(blocks: DataFrame, length: int, n: int, sums: np.ndarray, wan
             u = a @ r
             return np.concatenate([[u @ u, (a * a).sum()], a.T @ u, (a @ left).T @ u])
 
-        got = _sum_blocks(blocks, length, products, "double")
+        got = _sum_blocks(blocks, length, products)
         total = got[1] if total is None else total
         if not total:
             return np.zeros((length, 0)), np.zeros((0, 0)), 0.0
@@ -129,11 +143,15 @@ def fit_whitening(vectors: DataFrame, length: int, components: int = 16) -> Whit
     components, so there may be fewer than asked for: none for an empty table
     or a single vector.
     """
-    blocks = materialize(pack_blocks(vectors.select("x").distinct(), length))
-    counted = _sum_blocks(blocks, length, lambda x: np.append(x.sum(0), len(x)), "bigint")
-    if not len(counted):
+    packed = materialize(pack_blocks(vectors.select("x").distinct(), length))
+    blocks = packed.select("x").rdd.map(lambda r: bytes(r.x))
+    counted = _sum_blocks(blocks, length, lambda x: np.append(x.sum(0), len(x)))
+    if counted is None:
         return Whitening(0, np.zeros(0, int), np.zeros((length, 0)), np.zeros(0), np.zeros(0), 0.0)
     n, sums = int(counted[-1]), counted[:-1]
+    # Many passes follow: a task should have more than a few rows, and read them from memory.
+    blocks = blocks.coalesce(max(blocks.ctx.defaultParallelism, n * length * 8 // TASK_BYTES)).mapPartitions(_merged).persist(
+        StorageLevel.MEMORY_AND_DISK)
     wanted = min(components, length)
     V, B, total = _bidiagonalise(blocks, length, n, sums, wanted)
     _, sizes, right = np.linalg.svd(B) if total else (None, np.zeros(0), np.zeros((0, 0)))
@@ -144,10 +162,11 @@ def fit_whitening(vectors: DataFrame, length: int, components: int = 16) -> Whit
     if len(sizes):
         def spread(x: np.ndarray) -> np.ndarray:
             y = _centre(x, n, sums) @ scaled
-            return (y.T @ y).ravel()
+            return y.T @ y
 
-        covariance = _sum_blocks(blocks, length, spread, "double").reshape(len(sizes), -1) / n
+        covariance = _sum_blocks(blocks, length, spread) / n
         error = float(np.abs(covariance - np.eye(len(sizes))).max())
+    blocks.unpersist()
     return Whitening(n, sums, vectors_, variances, sizes ** 2 / total if total else sizes, error)
 
 
