@@ -27,14 +27,20 @@ for _kind, _from, _to in ((0, "a", "z"), (1, "A", "Z"), (2, "0", "9")):
 for _kind, _marks in enumerate((" ", "\n", ".,;:", "!?", "|", "\"'", "()[]{}", "-_/\\", "#*$%&<>@~+=^`"), 4):
     KINDS[[ord(c) for c in _marks]] = _kind
 N_KINDS = int(KINDS.max()) + 1
+# Which characters follow each other, dealt into bins by pair of bytes. The odd factor spreads neighbouring pairs.
+PAIR_BINS = 256
+BINS = (np.arange(1 << 16) * 40503 >> 7) % PAIR_BINS
+TEXT_WIDTH = N_KINDS ** 2 + PAIR_BINS + 4
 META_BINS = 64
 COLUMNS = ("text", "source", "lang")
 
 
 def text_features(text: str) -> np.ndarray:
-    """How often each kind of character follows each other, and how much the text repeats itself."""
-    kinds = KINDS[np.frombuffer(text.encode("utf-8", "replace"), np.uint8)]
-    pairs = np.bincount(kinds[:-1] * N_KINDS + kinds[1:], minlength=N_KINDS ** 2) if len(kinds) else np.zeros(N_KINDS ** 2)
+    """How often characters, and kinds of characters, follow each other, and how much the text repeats itself."""
+    data = np.frombuffer(text.encode("utf-8", "replace"), np.uint8).astype(np.int64)
+    kinds = KINDS[data]
+    pairs = np.r_[np.bincount(kinds[:-1] * N_KINDS + kinds[1:], minlength=N_KINDS ** 2),
+                  np.bincount(BINS[data[:-1] << 8 | data[1:]], minlength=PAIR_BINS)]
     words, lines = text.split(), [x for x in text.split("\n") if x.strip()]
     repeats = [1 - len(set(x)) / max(1, len(x)) for x in (words, lines, list(zip(words, words[1:])))]
     return np.r_[np.sqrt(pairs / max(1, len(kinds))), repeats, 1.0]
@@ -48,14 +54,18 @@ def metadata_features(text: str, source: str, lang: str) -> np.ndarray:
     return found
 
 
-def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1e-3, steps: int = 12) -> np.ndarray:
-    """Weights of a logistic regression, by Newton's method."""
-    w = np.zeros(x.shape[1])
+def fit_logistic(x: np.ndarray, y: np.ndarray, start: np.ndarray | None = None, penalty: float = 1e-3,
+                 steps: int = 12) -> np.ndarray:
+    """Weights of a logistic regression, by Newton's method from the weights `start`."""
+    w = np.zeros(x.shape[1]) if start is None else start.copy()
     for _ in range(steps):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
         slope = x.T @ (p - y) / len(y) + penalty * w
         bend = (x * np.maximum(p * (1 - p), 1e-4)[:, None]).T @ x / len(y) + penalty * np.eye(len(w))
-        w -= np.linalg.solve(bend, slope)
+        step = np.linalg.solve(bend, slope)
+        w -= step
+        if np.abs(step).max() < 1e-4:
+            break
     return w
 
 
@@ -85,7 +95,7 @@ def co_train(labelled: tuple[np.ndarray, np.ndarray], y: np.ndarray, pool: tuple
     """
     if len(y) < 8 or len(set(y.tolist())) < 2:
         prior = (y.sum() + 1) / (len(y) + 1)
-        return QualityModel(np.zeros(N_KINDS ** 2 + 4), np.zeros(META_BINS + 3), np.array([0, 0, np.log(prior / max(1 - prior, 1e-6))]))
+        return QualityModel(np.zeros(TEXT_WIDTH), np.zeros(META_BINS + 3), np.array([0, 0, np.log(prior / max(1 - prior, 1e-6))]))
     held = np.arange(len(y)) % 4 == 3
     seen = [(view[~held], y[~held]) for view in labelled]
     free = [np.ones(len(pool[0]), bool), np.ones(len(pool[0]), bool)]
@@ -99,20 +109,23 @@ def co_train(labelled: tuple[np.ndarray, np.ndarray], y: np.ndarray, pool: tuple
             free[student][chosen] = False
             x, known = seen[student]
             seen[student] = np.r_[x, pool[student][chosen]], np.r_[known, (p[chosen] > 0.5).astype(float)]
-        weights = [fit_logistic(*examples) for examples in seen]
+        weights = [fit_logistic(*examples, start) for examples, start in zip(seen, weights)]
     views = np.c_[labelled[0][held] @ weights[0], labelled[1][held] @ weights[1], np.ones(held.sum())]
     return QualityModel(*weights, fit_logistic(views, y[held]))
 
 
 def train_quality_model(docs: DataFrame, labels: DataFrame, label_col: str = "quality", max_labelled: int = 6000,
                         max_pool: int = 6000, id_col: str = "doc_id") -> QualityModel:
-    """Train from at most `max_labelled` labelled and `max_pool` other documents, those whose ids have the smallest hashes."""
+    """Train from at most `max_labelled` labelled and `max_pool` other documents, those whose ids have the smallest hashes.
+
+    Null texts, sources and languages count as empty. Rows without an id are
+    not learned from. Without documents or labels, every score is one half.
+    """
     wanted = [id_col, *COLUMNS]
     known = sample_labelled(docs.select(*wanted), labels, label_col, max_labelled, id_col)
     others = (sample_ids(docs.select(id_col), id_col, 2 * max_pool).join(labels.select(id_col), id_col, "left_anti")
               .withColumn("quality", F.lit(0)))
     pool = sample_labelled(docs.select(*wanted), others, "quality", max_pool, id_col)
-    width = N_KINDS ** 2 + 4
 
     @F.pandas_udf("array<float>")
     def features(texts: pd.Series, sources: pd.Series, langs: pd.Series) -> pd.Series:
@@ -122,11 +135,11 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, label_col: str = "qu
     rows = known.unionByName(pool.withColumn("label", F.lit(None).cast(known.schema["label"].dataType)))
     rows = rows.select(id_col, "label", features(*[F.col(c).cast("string") for c in COLUMNS]).alias("x")).toPandas()
     rows = rows.sort_values(id_col, kind="stable")
-    x = np.array(rows.x.tolist(), np.float64).reshape(len(rows), -1)
+    x = np.stack(rows.x) if len(rows) else np.zeros((0, TEXT_WIDTH + META_BINS + 3), np.float32)
     has_label = rows.label.notna().to_numpy()
 
     def views(chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        return x[chosen, :width], x[chosen, width:]
+        return x[chosen, :TEXT_WIDTH], x[chosen, TEXT_WIDTH:]
 
     return co_train(views(has_label), (rows.label[has_label] > 0).to_numpy(float), views(~has_label))
 
