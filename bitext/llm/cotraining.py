@@ -133,15 +133,15 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, label_col: str = "qu
                           for t, s, g in zip(texts, sources, langs)], dtype=object)
 
     rows = known.unionByName(pool.withColumn("label", F.lit(None).cast(known.schema["label"].dataType)))
-    rows = rows.select(id_col, "label", features(*[F.col(c).cast("string") for c in COLUMNS]).alias("x")).toPandas()
-    rows = rows.sort_values(id_col, kind="stable")
-    x = np.stack(rows.x) if len(rows) else np.zeros((0, TEXT_WIDTH + META_BINS + 3), np.float32)
-    has_label = rows.label.notna().to_numpy()
+    rows = rows.select(id_col, "label", features(*[F.col(c).cast("string") for c in COLUMNS]).alias("x")).toArrow().sort_by(id_col)
+    x = rows["x"].combine_chunks().flatten().to_numpy().reshape(len(rows), TEXT_WIDTH + META_BINS + 3)
+    label = rows["label"].to_pandas()
+    has_label = label.notna().to_numpy()
 
     def views(chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return x[chosen, :TEXT_WIDTH], x[chosen, TEXT_WIDTH:]
 
-    return co_train(views(has_label), (rows.label[has_label] > 0).to_numpy(float), views(~has_label))
+    return co_train(views(has_label), (label[has_label] > 0).to_numpy(float), views(~has_label))
 
 
 def score_quality(docs: DataFrame, model: QualityModel, min_score: float = 0.5, id_col: str = "doc_id") -> DataFrame:
