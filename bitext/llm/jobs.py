@@ -39,8 +39,8 @@ def vocabulary(name: str, folder: str | None = None) -> bytes:
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds keys, tokens, passwords or other random strings."""
     docs = table(spark, data_dir, "documents")
-    words = secrets.ordinary_samples(docs)
-    ordinary = words + secrets.identifier_samples(words, 20_000)
+    words = secrets.ordinary_samples(docs) + secrets.names_in_code()
+    ordinary = words + secrets.identifier_samples(words, 40_000)
     samples = [(x, False) for x in ordinary] + [(x, True) for x in secrets.random_samples(20_000)]
     found = secrets.scan_secrets(docs, secrets.train(samples))
 

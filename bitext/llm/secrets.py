@@ -4,14 +4,16 @@ Known formats are found by their patterns. Other secrets are random strings,
 and random strings do not follow the letter sequences of ordinary identifiers.
 Two character Markov models, one of random strings and one of identifiers, are
 trained from labelled samples; a long word is a secret if the first explains
-it much better than the second.
+it much better than the second. Each character depends on the two before it.
 """
 
 from __future__ import annotations
 
+import os
 import random
 import re
 import string
+import sysconfig
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -82,22 +84,44 @@ def identifier_samples(words: list[str], n: int, seed: int = 7) -> list[str]:
     return [sample() for _ in range(n)]
 
 
-def _transitions(samples: Iterable[str], smoothing: float) -> np.ndarray:
-    """Log-probability of each character after each other one."""
-    counts = np.full((len(LETTERS),) * 2, smoothing)
+def names_in_code(folder: str | None = None) -> list[str]:
+    """Names of eight characters or longer in the Python files of a folder, and
+    parts of the paths of all Python files below it: more samples with the label
+    "ordinary". The folder defaults to Python's own library."""
+    folder = folder or sysconfig.get_path("stdlib")
+    found: set[str] = set()
+    for at, folders, files in os.walk(folder):
+        folders[:] = [x for x in folders if x not in ("site-packages", "__pycache__")]
+        for name in (x for x in files if x.endswith(".py")):
+            path = os.path.join(at, name)
+            found.update(re.findall("[A-Za-z0-9+/_=-]{8,}", path))
+            if at == folder:
+                with open(path, encoding="utf-8", errors="replace") as file:
+                    found.update(re.findall("[A-Za-z_][A-Za-z0-9_]{7,}", file.read()))
+    return sorted(found)
+
+
+def _transitions(samples: Iterable[str], smoothing: float, weight: float) -> np.ndarray:
+    """Log-probability of each character after each two others. What follows one
+    character counts as `weight` sightings of what follows two, so that rare
+    sequences are judged by their pairs."""
+    pairs = np.full((len(LETTERS),) * 2, smoothing)
+    triples = np.zeros((len(LETTERS),) * 3)
     for sample in samples:
         codes = CODE[np.frombuffer(sample.encode("ascii"), np.uint8)]
-        np.add.at(counts, (codes[:-1], codes[1:]), 1)
-    return np.log(counts / counts.sum(1, keepdims=True))
+        np.add.at(pairs, (codes[:-1], codes[1:]), 1)
+        np.add.at(triples, (codes[:-2], codes[1:-1], codes[2:]), 1)
+    after_one = pairs / pairs.sum(1, keepdims=True)
+    return np.log((triples + weight * after_one) / (triples.sum(2, keepdims=True) + weight))
 
 
-def train(samples: Iterable[tuple[str, bool]], smoothing: float = 0.5) -> np.ndarray:
-    """The log-likelihood ratio of each pair of characters, random against
+def train(samples: Iterable[tuple[str, bool]], smoothing: float = 0.5, weight: float = 150) -> np.ndarray:
+    """The log-likelihood ratio of each three characters in a row, random against
     ordinary, from samples labelled True if random. Characters outside
     LETTERS must not occur."""
     samples = list(samples)
-    return (_transitions((x for x, is_random in samples if is_random), smoothing)
-            - _transitions((x for x, is_random in samples if not is_random), smoothing)).ravel()
+    return (_transitions((x for x, is_random in samples if is_random), smoothing, weight)
+            - _transitions((x for x, is_random in samples if not is_random), smoothing, weight)).ravel()
 
 
 def unknown_parts(text: str, known: list[tuple[int, int, str]]) -> Iterator[tuple[int, int]]:
@@ -120,14 +144,14 @@ def unknown_parts(text: str, known: list[tuple[int, int, str]]) -> Iterator[tupl
 def find_secrets(text: str | None, ratio: np.ndarray, min_ratio: float = 0.5) -> list[tuple[int, int, str]]:
     """(start, end, kind) of all secrets in a text. A candidate, or what known
     secrets leave of it, is random if it is long enough and its mean
-    log-likelihood ratio per pair is over `min_ratio`."""
+    log-likelihood ratio per character is over `min_ratio`."""
     text = text or ""
     found = known_secrets(text)
     for start, end in unknown_parts(text, list(found)):
         if end - start < MIN_LENGTH:
             continue
         codes = CODE[np.frombuffer(text[start:end].encode("ascii"), np.uint8)]
-        if ratio[codes[:-1] * len(LETTERS) + codes[1:]].mean() > min_ratio:
+        if ratio[(codes[:-2] * len(LETTERS) + codes[1:-1]) * len(LETTERS) + codes[2:]].mean() > min_ratio:
             found.append((start, end, RANDOM))
     return sorted(found, key=lambda x: (x[0], KINDS.index(x[2])))
 

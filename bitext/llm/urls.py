@@ -3,7 +3,9 @@
 The list is a sorted array of 64-bit digests in a file that every task maps
 into memory, so its size does not add to the tasks' memory and all tasks of a
 machine share one copy. URLs are looked up in batches by binary search, and a
-hit counts only if the full string stored beside the digest is the same.
+hit counts only if the full string stored beside the digest is the same. Only
+parts as long as those of a rule are looked up, so long URLs take no more
+memory than short ones.
 """
 
 from __future__ import annotations
@@ -24,23 +26,28 @@ from pyspark.sql import functions as F
 
 ALLOW, BLOCK = "allow", "block"
 AFTER_SCHEME = r"(?s)^.*?://(.*)$"
+_folders: list[tempfile.TemporaryDirectory] = []
 
 
 def write_index(rules: Iterable[tuple[str, str]], path: str) -> None:
     """Write rules (verdict, "host/path prefix") to a new file.
 
-    Layout: the number of rules, their sorted digests, where each one's string
-    ends, its verdict, and the strings. Of equal strings the last rule counts.
+    Layout: the number of rules and that of their shapes, the sorted digests,
+    where each one's string ends, the shapes, the verdicts, and the strings. A
+    shape is the lengths of host and path; the longest come first, then those
+    with the longest host. Of equal strings the last rule counts.
     """
     last = {key: verdict for verdict, key in rules}
-    if bad := [key for key, verdict in last.items() if verdict not in (ALLOW, BLOCK) or "/" not in key]:
+    if bad := [key for key, verdict in last.items() if verdict not in (ALLOW, BLOCK) or key.find("/") < 1]:
         raise ValueError(f"rules are 'allow' or 'block' with a host, a slash and a path prefix: {bad[:3]}")
     keys = sorted(last, key=lambda key: (xxhash.xxh64_intdigest(key), key))
     raw = [key.encode() for key in keys]
+    shapes = sorted({(len(key), key.index("/")) for key in keys}, reverse=True)
     with open(path, "xb") as file:
-        np.array([len(keys)], "<u8").tofile(file)
+        np.array([len(keys), len(shapes)], "<u8").tofile(file)
         np.array([xxhash.xxh64_intdigest(key) for key in raw], "<u8").tofile(file)
         np.cumsum([len(key) for key in raw], dtype="<u8").tofile(file)
+        np.array([(host, size - host - 1) for size, host in shapes], "<u8").tofile(file)
         np.array([last[key] == BLOCK for key in keys], np.uint8).tofile(file)
         file.write(b"".join(raw))
 
@@ -51,53 +58,45 @@ class UrlIndex:
     def __init__(self, path: str):
         with open(path, "rb") as file:
             self.data = mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ)
-        n = int(np.frombuffer(self.data, "<u8", 1)[0])
-        self.digests = np.frombuffer(self.data, "<u8", n, 8)
-        self.ends = np.frombuffer(self.data, "<u8", n, 8 + 8 * n)
-        self.blocked = np.frombuffer(self.data, np.uint8, n, 8 + 16 * n)
-        self.strings = 8 + 17 * n
-        # Only prefixes as long as a rule's path can match.
-        self.path_sizes = sorted({len(self.key(i).partition("/")[2]) for i in range(n)})
+        n, n_shapes = map(int, np.frombuffer(self.data, "<u8", 2))
+        self.digests = np.frombuffer(self.data, "<u8", n, 16)
+        self.ends = np.frombuffer(self.data, "<u8", n, 16 + 8 * n)
+        self.shapes = np.frombuffer(self.data, "<u8", 2 * n_shapes, 16 + 16 * n).reshape(-1, 2).tolist()
+        verdicts = 16 * (1 + n + n_shapes)
+        self.blocked = np.frombuffer(self.data, np.uint8, n, verdicts)
+        self.strings = verdicts + n
 
     def key(self, i: int) -> str:
         start = int(self.ends[i - 1]) if i else 0
         return self.data[self.strings + start:self.strings + int(self.ends[i])].decode()
 
-    def find(self, keys: list[str]) -> np.ndarray:
-        """The number of each key's rule, or -1."""
-        found = np.full(len(keys), -1)
+    def find(self, keys: list[str]) -> dict[int, int]:
+        """The number of the rule of each key that is one."""
+        found = {}
         digests = np.fromiter(map(xxhash.xxh64_intdigest, keys), np.uint64, len(keys))
-        at = np.searchsorted(self.digests, digests)
-        for i in np.flatnonzero(at < len(self.digests)):
-            j = int(at[i])
-            while j < len(self.digests) and self.digests[j] == digests[i]:
+        first, last = (np.searchsorted(self.digests, digests, side) for side in ("left", "right"))
+        for i in np.flatnonzero(first < last).tolist():
+            for j in range(int(first[i]), int(last[i])):
                 if self.key(j) == keys[i]:
                     found[i] = j
-                    break
-                j += 1
         return found
 
     def judge(self, hosts: Iterable[str], paths: Iterable[str]) -> list[tuple[str | None, str]]:
         """The longest rule that fits each URL, and its verdict; without one, None and "allow"."""
-        keys, owners = [], []
-        for i, (host, path) in enumerate(zip(hosts, paths)):
-            labels = host.split(".")
-            if not host or not path:
-                continue  # every rule's path starts with a slash
-            path = path[1:]
-            for first in range(len(labels)):
-                suffix = ".".join(labels[first:])
-                for size in self.path_sizes:
-                    if size <= len(path):
-                        keys.append(f"{suffix}/{path[:size]}")
-                        owners.append(i)
-        best: dict[int, int] = {}
-        rules = self.find(keys)
-        for k in np.flatnonzero(rules >= 0).tolist():
-            if owners[k] not in best or len(keys[k]) > len(keys[best[owners[k]]]):
-                best[owners[k]] = k
-        return [(keys[best[i]], BLOCK if self.blocked[rules[best[i]]] else ALLOW) if i in best else (None, ALLOW)
-                for i in range(len(hosts))]
+        urls = list(zip(hosts, paths))
+        judged: list[tuple[str | None, str]] = [(None, ALLOW)] * len(urls)
+        # Every rule's path starts with a slash.
+        waiting = [i for i, (host, path) in enumerate(urls) if host and path]
+        for host_size, path_size in self.shapes:
+            fit = [i for i in waiting if len(urls[i][1]) > path_size
+                   and (len(urls[i][0]) == host_size or urls[i][0][-host_size - 1:-host_size] == ".")]
+            rules = self.find([urls[i][0][-host_size:] + urls[i][1][:path_size + 1] for i in fit])
+            if rules:
+                for k, rule in rules.items():
+                    judged[fit[k]] = self.key(rule), BLOCK if self.blocked[rule] else ALLOW
+                settled = {fit[k] for k in rules}
+                waiting = [i for i in waiting if i not in settled]
+        return judged
 
 
 @lru_cache(maxsize=4)
@@ -106,9 +105,11 @@ def _shipped(name: str) -> UrlIndex:
 
 
 def ship_index(spark: SparkSession, rules: Iterable[tuple[str, str]]) -> str:
-    """Write the rules to a file and send it to every executor, also to later ones; returns its name there."""
+    """Write the rules to a file and send it to every executor, also to later ones; returns its name there.
+    The file is removed when Python ends."""
     name = f"url-rules-{uuid.uuid4().hex}"
-    path = os.path.join(tempfile.mkdtemp(), name)
+    _folders.append(tempfile.TemporaryDirectory())
+    path = os.path.join(_folders[-1].name, name)
     write_index(rules, path)
     spark.sparkContext.addFile(path)
     return name

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import glob
 import os
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -178,6 +180,36 @@ def test_longest_url_rule_wins(spark):
                    ("", "", None, "allow"), ("org", "", None, "allow")]
 
 
+def test_url_rules_match_as_brute_force_matches_them(scratch):
+    draw = random.Random(5)
+    hosts = [".".join(draw.choices(["a", "b", "cc", "é"], k=draw.randint(1, 4))) for _ in range(400)]
+    paths = ["".join(draw.choices("/ab", k=draw.randint(0, 4))) for _ in hosts]
+    rules = {f"{h}/{p}": draw.choice(["allow", "block"]) for h, p in zip(hosts[:60], paths)}
+    index_file = os.path.join(scratch, "rules")
+    urls.write_index([(verdict, key) for key, verdict in rules.items()], index_file)
+
+    def longest(host, path):
+        fits = [key for key in rules if ("." + host).endswith("." + key.partition("/")[0])
+                and path.startswith("/" + key.partition("/")[2])]
+        best = max(fits, key=lambda key: (len(key), key.index("/")), default=None)
+        return best, rules.get(best, "allow")
+
+    paths = ["/" * bool(p) + p for p in paths]
+    got = urls.UrlIndex(index_file).judge(hosts, paths)
+    assert got == [longest(h, p) for h, p in zip(hosts, paths)] and len({rule for rule, _ in got}) > 20
+
+
+def test_very_long_hosts_take_little_memory(scratch):
+    index_file = os.path.join(scratch, "rules")
+    urls.write_index([("block", "example.org/x"), ("allow", "org/")], index_file)
+    index = urls.UrlIndex(index_file)
+    host = "a." * 100_000 + "example.org"
+    tracemalloc.start()
+    assert index.judge([host], ["/x" * 100_000]) == [("example.org/x", "block")]
+    assert tracemalloc.get_traced_memory()[1] < 5_000_000
+    tracemalloc.stop()
+
+
 def test_secrets_are_found_and_words_are_not(spark):
     # Made-up credentials.
     ordinary = [name for module in (os, random, np, pytest) for name in dir(module)]
@@ -205,6 +237,24 @@ def test_secrets_need_no_digits(secret_ratio):
         assert secrets.find_secrets(f"see {word} here", secret_ratio) == []
 
 
+def test_names_and_paths_in_code_are_no_secrets():
+    names = secrets.names_in_code()
+    ratio = secrets.train([(x, False) for x in names + secrets.identifier_samples(names, 20_000)]
+                          + [(x, True) for x in secrets.random_samples(20_000)])
+    # Code that the models were not trained on.
+    files = glob.glob(os.path.join(os.path.dirname(functions.__file__), "*.py"))
+    ordinary = set(files)
+    for path in files:
+        with open(path, encoding="utf-8") as file:
+            ordinary.update(secrets.CANDIDATE.findall(file.read()))
+    assert len(ordinary) > 500
+    assert sum(bool(secrets.find_secrets(x, ratio)) for x in ordinary) < 0.01 * len(ordinary)
+    draw = random.Random(11)
+    for alphabet in secrets.SECRET_ALPHABETS:
+        found = [bool(secrets.find_secrets("".join(draw.choices(alphabet, k=20)), ratio)) for _ in range(300)]
+        assert np.mean(found) > 0.9
+
+
 def test_secrets_joined_to_known_ones_are_found(secret_ratio):
     # Made-up credentials.
     key, secret, run = "AKIA" + "A1" * 8, "k9Xq2LmZ7vRt4WpB8sNy3HdJ", "0a" * 12
