@@ -242,7 +242,7 @@ def test_names_and_paths_in_code_are_no_secrets():
     ratio = secrets.train([(x, False) for x in names + secrets.identifier_samples(names, 20_000)]
                           + [(x, True) for x in secrets.random_samples(20_000)])
     # Code that the models were not trained on.
-    files = glob.glob(os.path.join(os.path.dirname(functions.__file__), "*.py"))
+    files = glob.glob(os.path.join(os.path.dirname(functions.__file__), "..", "**", "*.py"), recursive=True)
     ordinary = set(files)
     for path in files:
         with open(path, encoding="utf-8") as file:
