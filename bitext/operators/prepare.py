@@ -8,8 +8,8 @@ equal after tokenizing both survive.
 
 Everything is one Catalyst plan. Python runs once per side, in one Arrow
 batch UDF that decodes HTML entities and applies NFKC; the rest is native.
-Shuffles: one for deduplication, plus two for held-out removal only when the
-held-out set is too large to broadcast.
+Shuffles: one for deduplication. Held-out removal shuffles only rows that are
+likely to go, and only when the held-out set is too large to broadcast.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from bitext.functions import rules as R
 from bitext.functions.text import clean_pair, fingerprint
 from bitext.functions.tokenize import tokenize_columns
 from bitext.operators.common import MAX_BROADCAST_ROWS, count_small, maybe_broadcast, number_rows
+from bitext.operators.membership import drop_listed
 
 RuleList = Sequence[tuple[str, Column]]
 
@@ -56,15 +57,16 @@ def decontaminate(df: DataFrame, digests: DataFrame,
     Exact whole-sentence matching on 16-byte digests, as two anti-joins (one
     per side); an OR condition would plan as a nested loop. The exclusion set
     is computed once and counted: within `max_broadcast_rows` it is broadcast
-    to both joins, beyond that both joins shuffle by digest.
+    to both joins. Beyond that only rows that a Bloom filter of it lets through
+    are shuffled (see `drop_listed`).
     """
-    small, n = count_small(digests.select("digest"))
-    small = maybe_broadcast(small, n, max_broadcast_rows)
-    out = (df.withColumn("_ds", fingerprint(F.col("src")))
-           .join(small.withColumnRenamed("digest", "_ds"), "_ds", "left_anti")
-           .withColumn("_de", fingerprint(F.col("eng")))
-           .join(small.withColumnRenamed("digest", "_de"), "_de", "left_anti"))
-    return out.select(*df.columns)
+    listed, n = count_small(digests.select("digest"))
+    rows = df.withColumns({"_ds": fingerprint(F.col("src")), "_de": fingerprint(F.col("eng"))})
+    if n > max_broadcast_rows:
+        return drop_listed(rows, ["_ds", "_de"], listed, n).select(*df.columns)
+    for side in ("_ds", "_de"):
+        rows = rows.join(F.broadcast(listed.toDF(side)), side, "left_anti")
+    return rows.select(*df.columns)
 
 
 def dedupe_key(did: Column, pair_id: Column) -> Column:
