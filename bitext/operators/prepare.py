@@ -56,17 +56,12 @@ def decontaminate(df: DataFrame, digests: DataFrame,
 
     Exact whole-sentence matching on 16-byte digests, as two anti-joins (one
     per side); an OR condition would plan as a nested loop. The exclusion set
-    is computed once and counted: within `max_broadcast_rows` it is broadcast
-    to both joins. Beyond that only rows that a Bloom filter of it lets through
-    are shuffled (see `drop_listed`).
+    is computed once and counted: within `max_broadcast_rows` it is broadcast,
+    beyond that only rows that are likely to go are shuffled (see `drop_listed`).
     """
-    listed, n = count_small(digests.select("digest"))
     rows = df.withColumns({"_ds": fingerprint(F.col("src")), "_de": fingerprint(F.col("eng"))})
-    if n > max_broadcast_rows:
-        return drop_listed(rows, ["_ds", "_de"], listed, n).select(*df.columns)
-    for side in ("_ds", "_de"):
-        rows = rows.join(F.broadcast(listed.toDF(side)), side, "left_anti")
-    return rows.select(*df.columns)
+    return drop_listed(rows, ["_ds", "_de"], digests.select("digest"),
+                       max_broadcast_rows=max_broadcast_rows).select(*df.columns)
 
 
 def dedupe_key(did: Column, pair_id: Column) -> Column:
@@ -133,6 +128,20 @@ def dedupe_pairs(df: DataFrame, with_copies: bool = False, dids: DataFrame | Non
     return out.select("pair_id", "did", "src", "eng", *extra)
 
 
+def dedupe_stored(df: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """The rows that `dedupe_pairs` keeps, for a stored table with unique pair_ids.
+
+    Only digests are shuffled to find the copies; the texts stay where they
+    are, whatever their length. That takes reading the table three times, so it
+    suits stored rows, not ones that are still to be cleaned.
+    """
+    rows = df.select(fingerprint(F.col("src")).alias("_ds"), fingerprint(F.col("eng")).alias("_de"), "did", "pair_id")
+    repeated = rows.groupBy("_ds", "_de").agg(
+        F.min(dedupe_key(F.col("did"), F.col("pair_id"))).alias("_k"), F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    copies = rows.join(repeated, ["_ds", "_de"]).where(F.col("pair_id") != F.col("_k.pair_id")).select("pair_id")
+    return drop_listed(df, ["pair_id"], copies, stored=True, max_broadcast_rows=max_broadcast_rows)
+
+
 def apply_rules(df: DataFrame, rules: RuleList) -> DataFrame:
     """Keep rows that no rule rejects."""
     return df.where(~R.any_rule(rules))

@@ -138,7 +138,7 @@ def run_prepare_untokenized(train: DataFrame, heldout: DataFrame, out_dir: str)
     good = P.apply_rules(cleaned, R.clean_text_rules(F.col("src"), F.col("eng")))
     good = P.decontaminate(good, P.heldout_digests(P.clean_pairs(heldout.select("src", "eng"))))
     filtered = write_stage(good, f"{out_dir}/filtered")
-    return write_stage(P.dedupe_pairs(filtered, dids=train), f"{out_dir}/deduped")
+    return write_stage(P.dedupe_stored(filtered), f"{out_dir}/deduped")
 
 
 def run_prepare_folder(spark: SparkSession, folder: str, heldout: DataFrame, out_dir: str) -> DataFrame:

@@ -5,16 +5,16 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from bitext.operators import membership as M
-from bitext.operators.prepare import decontaminate, heldout_digests
+from bitext.operators.prepare import decontaminate, dedupe_pairs, dedupe_stored, heldout_digests
 
 
 def test_listed_rows_go_and_others_stay(spark):
     rows = spark.range(20_000).select("id", (F.col("id") * 3).alias("a"), F.when(F.col("id") % 7 > 0, F.col("id") * 5).alias("b"))
     values = spark.range(0, 60_000, 2).withColumnRenamed("id", "value")
     listed = set(range(0, 60_000, 2))
-    got = {r.id for r in M.drop_listed(rows, ["a", "b"], values, 30_000).collect()}
+    got = {r.id for r in M.drop_listed(rows, ["a", "b"], values, max_broadcast_rows=10).collect()}
     assert got == {i for i in range(20_000) if i * 3 not in listed and (i % 7 == 0 or i * 5 not in listed)}
-    assert M.drop_listed(rows, ["a"], values.limit(0), 0).count() == 20_000
+    assert M.drop_listed(rows, ["a"], values.limit(0)).count() == 20_000
 
 
 def test_filter_lets_few_others_through(spark):
@@ -37,3 +37,14 @@ def test_decontamination_is_the_same_beyond_the_broadcast_limit(spark):
     digests = heldout_digests(heldout)
     small, large = (sorted(r.pair_id for r in decontaminate(train, digests, n).collect()) for n in (1000, 1))
     assert small == large == [i for i, s in enumerate(texts) if s not in ("s3", "s299") and i % 50 not in (7, 9)]
+
+
+def test_stored_rows_are_deduplicated_alike(spark):
+    dids = ["b", "a", None, "é"]
+    rows = [(i - 50, dids[i % 4] if i % 3 else "c", f"s{i % 17}", f"e{i % 5}" if i % 11 else "") for i in range(400)]
+    df = spark.createDataFrame(rows, "pair_id long, did string, src string, eng string")
+    columns = ["pair_id", "did", "src", "eng"]
+    want = sorted(map(str, dedupe_pairs(df).select(columns).collect()))
+    for limit in (1000, 1):
+        assert sorted(map(str, dedupe_stored(df, limit).select(columns).collect())) == want
+    assert dedupe_stored(df.limit(0)).count() == 0
