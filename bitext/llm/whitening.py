@@ -55,7 +55,8 @@ def _centre(x: np.ndarray, n: int, sums: np.ndarray) -> np.ndarray:
 
 def _sum_blocks(blocks: RDD, length: int, f: Callable[[np.ndarray], np.ndarray]) -> np.ndarray | None:
     """The sum of the arrays f(block) over all blocks, None without blocks.
-    Each task adds up its own blocks first."""
+    Each task adds up its own blocks first, so the driver gets one short array
+    a task, without a shuffle."""
     def add(own: Iterator[bytes]) -> Iterator[np.ndarray]:
         parts = (f(unpack(block, length)) for block in own)
         total = next(parts, None)
@@ -63,9 +64,8 @@ def _sum_blocks(blocks: RDD, length: int, f: Callable[[np.ndarray], np.ndarray])
             yield sum(parts, total)
 
     # An empty table has partitions without a sum.
-    return blocks.mapPartitions(add).treeAggregate(
-        None, lambda total, part: part if total is None else total + part,
-        lambda a, b: b if a is None else a if b is None else a + b)
+    parts = blocks.mapPartitions(add).collect()
+    return sum(parts[1:], parts[0]) if parts else None
 
 
 def _merged(blocks: Iterator[bytes]) -> Iterator[bytes]:

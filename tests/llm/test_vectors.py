@@ -148,3 +148,18 @@ def test_search_without_rows_or_ids(spark):
     nameless = spark.createDataFrame([(None, [1.0], None, 0), (1, [1.0], None, 0), (2, [-1.0], None, 0)], SCHEMA)
     got = topk.exact_top_k(*integer_vectors(nameless, 1), F.lit(True))
     assert sorted(map(tuple, got.collect())) == [(1, 1, 2, -1), (2, 1, 1, -1)]
+
+
+def test_sums_over_blocks_need_no_shuffle(spark):
+    context = spark.sparkContext
+    blocks = context.parallelize([np.arange(4, dtype="<i8").tobytes()] * 20, 40)
+    context.setJobGroup("block sums", "")
+    try:
+        total = whitening._sum_blocks(blocks, 2, lambda x: x.sum(0))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    status = context.statusTracker()
+    jobs = status.getJobIdsForGroup("block sums")
+    assert total.tolist() == [40, 80]
+    assert [len(status.getJobInfo(job).stageIds) for job in jobs] == [1]
+    assert whitening._sum_blocks(context.parallelize([], 3), 2, lambda x: x.sum(0)) is None
