@@ -116,3 +116,14 @@ def test_statistics_are_one_file_with_a_header(spark, tmp_path):
     pairs = spark.createDataFrame([(1, "g-n-1-deu-eng", "a b", "c"), (2, "g-n-1-deu-eng", "a", "c")], PAIR)
     report_jobs.write_stats(stats_report(pairs), f"{tmp_path}/stats")
     assert _lines(f"{tmp_path}/stats") == ["Language\tSentences\tSourceToks\tEnglishToks", "TOTAL\t2\t3\t2", "deu\t2\t3\t2"]
+
+
+def test_aligned_files_leave_nothing_else_behind(spark, tmp_path):
+    kept = spark.sparkContext.getCheckpointDir().removeprefix("file:")
+    pairs = spark.createDataFrame([(i % 40, f"s{i}", f"e{i}") for i in range(200)], "pair_id long, src string, eng string")
+    before = set(os.listdir(kept)) if os.path.isdir(kept) else set()
+    files.write_aligned(pairs, str(tmp_path / "aligned"), ("src", "eng"))
+    assert (set(os.listdir(kept)) if os.path.isdir(kept) else set()) == before
+    lines = list(zip(*(_lines(tmp_path / f"aligned.{c}") for c in ("src", "eng"))))
+    assert sorted(lines) == sorted((f"s{i}", f"e{i}") for i in range(200))
+    assert [int(s[1:]) % 40 for s, _ in lines] == sorted(i % 40 for i in range(200))
