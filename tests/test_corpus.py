@@ -9,7 +9,7 @@ import pytest
 
 from bitext.operators import vocab as V
 from bitext.operators.catalog import superseded_ids
-from bitext.operators.lexicon import word_translations
+from bitext.operators.lexicon import word_blocks, word_translations
 from bitext.plans import corpus_jobs, ingest_jobs, report_jobs
 
 PAIR = "pair_id long, did string, src string, eng string"
@@ -73,6 +73,15 @@ def test_word_translations_equal_plain_rounds(spark):
         assert row.sentences == sum(word in src.split() for src, _ in pairs)
 
 
+def test_long_sentences_become_few_blocks(spark):
+    text = [" ".join(f"{side}{i}" for i in range(3000)) for side in "fe"]
+    pairs = spark.createDataFrame([(1, "g-n-1-deu-eng", *text), (2, "g-n-1-deu-eng", "f7", "e7")], PAIR)
+    assert word_blocks(pairs)[0].count() <= 4
+    got = {r.src_word: r for r in word_translations(pairs, 1).collect()}
+    assert len(got) == 3000 and got["f8"].prob == pytest.approx(1 / 3000)
+    assert got["f7"].eng_word == "e7" and got["f7"].prob == pytest.approx((1 + 1 / 3000) / 2) and got["f7"].sentences == 2
+
+
 def test_each_vocabulary_size_is_as_if_cut(spark):
     pieces = [(0, "<pad>", "reserved", None, None), (1, "<unk>", "reserved", None, None), (2, "a", "char", None, None), (3, "▁", "char", None, None),
               (4, "b", "char", None, None), (5, "ab", "merge", 2, 4), (6, "aba", "merge", 5, 2), (7, "b▁", "merge", 4, 3), (8, "c", "char", None, None)]
