@@ -79,6 +79,7 @@ def test_long_sentences_become_few_blocks(spark):
     assert word_blocks(pairs)[0].count() <= 4
     got = {r.src_word: r for r in word_translations(pairs, 1).collect()}
     assert len(got) == 3000 and got["f8"].prob == pytest.approx(1 / 3000)
+    assert got["f8"].eng_word == "e0"
     assert got["f7"].eng_word == "e7" and got["f7"].prob == pytest.approx((1 + 1 / 3000) / 2) and got["f7"].sentences == 2
 
 
