@@ -9,13 +9,13 @@ from bitext.functions.tokenize import _needs_squeezing
 
 
 def test_any_white_space_parts_words(spark):
-    texts = ["a b", " a  b ", "a\tb\n", "a\x1cb", "a  　b", " a\x85b", "a b\x1f"]
+    texts = ["a b", " a  b ", "a\tb\n", "a\x1cb", "a\u00a0 \u3000b", "\u2028a\x85b", "a b\x1f"]
     df = spark.createDataFrame([(t,) for t in [*texts, "", " \t", None]], "t string")
     got = df.select(split_tokens(F.col("t")).alias("words"), squeeze_space(F.col("t")).alias("text")).collect()
     assert [tuple(r) for r in got] == [(["a", "b"], "a b")] * len(texts) + [([], "")] * 3
 
 
 def test_only_texts_with_unusual_spaces_are_squeezed(spark):
-    texts = [("a b", False), ("é b", False), ("", False), ("a  b", True), (" a", True), ("a ", True), ("a b", True)]
+    texts = [("a b", False), ("é b", False), ("", False), ("a  b", True), (" a", True), ("a ", True), ("a\u00a0b", True)]
     df = spark.createDataFrame(texts, "t string, unusual boolean")
     assert df.where(_needs_squeezing(F.col("t")) != F.col("unusual")).count() == 0
