@@ -104,3 +104,25 @@ def test_resampled_blocks_add_up_to_whole_test_sets(monkeypatch):
                                              "pair_id": range(n), "one": 1}), ["one"], 50, 1)["one"]
              for k, n in enumerate((4, 4, 2))]
     assert (sum(drawn) == 10).all() and drawn[0].nunique() > 1
+
+
+def test_matches_of_many_rows_at_once_equal_counted_ngrams(spark):
+    texts = [("a b a b c", "a b c a b"), ("", "x"), ("same same", "same same same"), ("ab", ""), ("é😀é😀", "é😀é")] * 3
+    df = spark.createDataFrame([(i, *t) for i, t in enumerate(texts)], "pair_id long, hyp string, ref string")
+    rows = S.sentence_chrf_stats(S.sentence_bleu_stats(df)).collect()
+    assert len(rows) == len(texts)
+
+    def matches(hyp, ref, n):
+        hyp, ref = (Counter(tuple(t[i:i + n]) for i in range(len(t) - n + 1)) for t in (hyp, ref))
+        return sum((hyp & ref).values())
+
+    for r in rows:
+        assert [r[f"m{n}"] for n in range(1, 5)] == [matches(r.hyp.split(), r.ref.split(), n) for n in range(1, 5)]
+        assert [r[f"cm{n}"] for n in range(1, 7)] == [
+            matches(r.hyp.replace(" ", ""), r.ref.replace(" ", ""), n) for n in range(1, 7)]
+
+
+def test_ngrams_are_matched_in_batches(spark):
+    df = spark.createDataFrame([("s", 1, "a b", "a b")], "system string, pair_id long, hyp string, ref string")
+    plan = S.score_systems(df)._jdf.queryExecution().executedPlan().toString()
+    assert "word_matches" in plan and "char_matches" in plan
