@@ -127,3 +127,11 @@ def test_aligned_files_leave_nothing_else_behind(spark, tmp_path):
     lines = list(zip(*(_lines(tmp_path / f"aligned.{c}") for c in ("src", "eng"))))
     assert sorted(lines) == sorted((f"s{i}", f"e{i}") for i in range(200))
     assert [int(s[1:]) % 40 for s, _ in lines] == sorted(i % 40 for i in range(200))
+
+
+def test_stored_rows_stay_aligned_without_sorting(spark, tmp_path):
+    rows = [(i, f"s{i}", f"e{i}") for i in range(500)]
+    spark.createDataFrame(rows, "pair_id long, src string, eng string").repartition(7).write.parquet(str(tmp_path / "pairs"))
+    files.write_stored_aligned(spark.read.parquet(str(tmp_path / "pairs")), str(tmp_path / "aligned"), ("src", "eng"))
+    back = files.read_aligned(spark, str(tmp_path / "aligned"), ("src", "eng")).collect()
+    assert sorted((r.src, r.eng) for r in back) == sorted((s, e) for _, s, e in rows)
