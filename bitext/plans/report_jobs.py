@@ -18,7 +18,7 @@ from bitext.operators.lexicon import word_translations
 from bitext.operators.sampling import downsample, language_counts, sampling_rates
 from bitext.operators.stats import REPORT_HEADER, stats_report
 from bitext.plans.tables import HELDOUT, TRAIN, table
-from bitext.sources.files import is_complete, write_aligned, write_pairs, write_single, write_stage
+from bitext.sources.files import is_complete, write_pairs, write_single, write_stage, write_stored_aligned
 
 
 # SQL statements of some reports, for DuckDB over the tables as views.
@@ -136,7 +136,7 @@ def run_downsample(pairs: DataFrame, out_dir: str, rates: DataFrame | None = Non
         write_pairs(sample, f"{out_dir}/text")
     aligned = ("src", "eng", "did")
     if not all(is_complete(spark, f"{out_dir}/aligned.{c}") for c in aligned):
-        write_aligned(sample, f"{out_dir}/aligned", aligned)
+        write_stored_aligned(sample, f"{out_dir}/aligned", aligned)
     return sample
 
 
