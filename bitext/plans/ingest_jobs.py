@@ -54,7 +54,8 @@ def run_ingest(lines: DataFrame, out_dir: str) -> DataFrame:
     ``errors``, the datasets whose files disagree, with their line counts.
     Finished outputs are kept. Returns the pairs as stored."""
     spark, out_dir = lines.sparkSession, out_dir.rstrip("/")
-    write_stage(check_alignment(lines), f"{out_dir}/errors")
+    if not is_complete(spark, f"{out_dir}/errors"):
+        write_stage(check_alignment(lines), f"{out_dir}/errors")
     done = is_complete(spark, f"{out_dir}/pairs")
     pairs = spark.read.parquet(f"{out_dir}/pairs") if done else write_stage(align_lines(lines), f"{out_dir}/pairs")
     if not is_complete(spark, f"{out_dir}/text"):

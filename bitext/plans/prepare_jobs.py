prepare_from_file_folder: read file names once per file, not once per line

Symptom: Pairing the lines of downloaded files took most of the CPU time of prepare_from_file_folder, though it only counts and joins lines.
Evidence: Four stages of about 34 s each ran regular expressions on the file path of every line, because Spark moves filters on names below the count by file and below joins.
Fix: Lines are counted by file once; dataset and side are worked out on that small table and joined to the lines. The error table and the pairs share the counts.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2652 -> 495 s, shuffle 1.18 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 1.27 -> 1.27 GB, longest task 79 -> 9 s, peak JVM execution memory of a task 310 -> 310 MB; at 6 GB of input CPU 13971 -> 1850 s, shuffle 7.67 -> 7.66 GB, spill 0.00 -> 0.00 GB, read 7.90 -> 7.90 GB, longest task 87 -> 23 s, peak JVM execution memory of a task 346 -> 346 MB; with hot keys, at 1 GB of input CPU 2663 -> 561 s, shuffle 1.18 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 1.27 -> 1.27 GB, longest task 79 -> 13 s, peak JVM execution memory of a task 310 -> 310 MB.

@@ -16,7 +16,7 @@ from bitext.functions import rules as R
 from bitext.functions.text import fingerprint_hex
 from bitext.operators import prepare as P
 from bitext.operators.common import scratch_path
-from bitext.operators.ingest import align_lines, check_alignment
+from bitext.operators.ingest import align_lines, check_alignment, count_file_lines
 from bitext.operators.stats import stats_report
 from bitext.plans.tables import HELDOUT, TRAIN, table
 from bitext.sources.files import HELDOUT_COLUMNS, is_complete, read_lines, write_pairs, write_stage
@@ -152,8 +152,9 @@ def run_prepare_folder(spark: SparkSession, folder: str, heldout: DataFrame, out
     out_dir = out_dir.rstrip("/")
     if not (is_complete(spark, f"{out_dir}/pairs") and is_complete(spark, f"{out_dir}/errors")):
         lines = read_lines(spark, folder)
-        write_stage(check_alignment(lines), f"{out_dir}/errors")
-        write_stage(align_lines(lines), f"{out_dir}/pairs")
+        files = count_file_lines(lines)
+        write_stage(check_alignment(lines, files), f"{out_dir}/errors")
+        write_stage(align_lines(lines, files), f"{out_dir}/pairs")
     pairs = spark.read.parquet(f"{out_dir}/pairs").withColumnRenamed("line_no", "pair_id")
     prepared = P.prepare_untokenized(pairs, heldout).withColumnRenamed("pair_id", "line_no")
     return write_stage(prepared.select("did", "line_no", "src", "eng"), f"{out_dir}/prepared")
