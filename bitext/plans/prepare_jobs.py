@@ -37,11 +37,13 @@ def prepare_train_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_prepare(train: DataFrame, heldout: DataFrame, out_dir: str) -> DataFrame:
     """Prepare both tables under `out_dir`: ``train/pairs`` with all columns and
     ``train/text`` (did, src_tok, eng_tok) as tab-separated part files, and the
-    held-out rows as `run_prepare_heldout` does under ``heldout``. Finished
-    outputs are kept. Returns the training pairs as stored."""
+    held-out rows as `run_prepare_heldout` does under ``heldout``, whose cleaned
+    sides are then removed from the training pairs. Finished outputs are kept.
+    Returns the training pairs as stored."""
     out_dir = out_dir.rstrip("/")
-    run_prepare_heldout(heldout, f"{out_dir}/heldout")
-    return _store_pairs(lambda: P.prepare_train(train, heldout), f"{out_dir}/train", ("did", "src_tok", "eng_tok"))
+    cleaned = run_prepare_heldout(heldout, f"{out_dir}/heldout")
+    return _store_pairs(lambda: P.prepare_train(train, cleaned, clean_heldout=False), f"{out_dir}/train",
+                        ("did", "src_tok", "eng_tok"))
 
 
 def run_prepare_heldout(heldout: DataFrame, out_dir: str) -> DataFrame:

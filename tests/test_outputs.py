@@ -8,6 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from bitext.operators import prepare
 from bitext.operators.sampling import read_stats
 from bitext.operators.stats import stats_report
 from bitext.plans import heldout_jobs, ingest_jobs, prepare_jobs, report_jobs
@@ -101,6 +102,16 @@ def test_prepared_pairs_are_written_once(spark, tmp_path):
     assert _changed(tmp_path) == before
 
 
+def test_heldout_pairs_are_cleaned_once(spark, tmp_path, monkeypatch):
+    calls, clean = [], prepare.clean_pairs
+    monkeypatch.setattr(prepare, "clean_pairs", lambda df: calls.append(df) or clean(df))
+    train = spark.createDataFrame([(1, "g-n-1-deu-eng", "a &amp;amp; b", "one"), (2, "g-n-1-deu-eng", "a & b", "two"),
+                                   (3, "g-n-1-deu-eng", None, "three")], PAIR)
+    heldout = spark.createDataFrame([(8, None, "a  &amp;amp; b", None), (8, None, "a  &amp;amp; b", None)], PAIR)
+    assert [r.pair_id for r in prepare_jobs.run_prepare(train, heldout, str(tmp_path)).collect()] == [2]
+    assert len(calls) == 2
+
+
 def test_ingested_pairs_and_errors_are_written_once(spark, tmp_path):
     lines = spark.createDataFrame([("x/g-n-1-deu-eng.deu", 1, "a\tb"), ("x/g-n-1-deu-eng.eng", 1, "c"), ("x/g-m-1-deu-eng.deu", 1, "d")],
                                   "file_path string, line_no long, text string")
